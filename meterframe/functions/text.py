@@ -12,7 +12,7 @@ RECORD_TYPES = ("100", "200", "300", "400", "500", "900")
 
 def clean_line(line: Column) -> Column:
     """Drop a trailing carriage return and a leading byte order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^﻿", "")
+    return F.regexp_replace(F.regexp_replace(line, "\r\\z", ""), "^﻿", "")
 
 
 def fields(line: Column, sep: str = ",") -> Column:
