@@ -8,17 +8,22 @@ here reads it whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterframe.operators.consumption import (
     count_meter_days,
     daily_last,
     daily_sum,
+    group_blocks,
     record_totals,
     record_totals_fixed,
 )
+from meterframe.operators.headers import attach_headers
+from meterframe.operators.intervals import coalesce_intervals, explode_intervals
+from meterframe.operators.quality import check_date_order, reconcile_load, validate_records
 from meterframe.plans.catalog import read_table
 from meterframe.sources.lines import lines_from_table
-from meterframe.sources.nem12 import read_interval_days
+from meterframe.sources.nem12 import filter_records, parse_headers, read_interval_days
 
 LINES_TABLE = "nem12_lines"
 
@@ -48,3 +53,78 @@ def daily_sum_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 def meter_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of distinct (meter, day) pairs with a readable record."""
     return count_meter_days(interval_days(spark, tables_dir))
+
+
+def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines_from_table(read_table(spark, tables_dir, LINES_TABLE))
+
+
+def filtered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel header and interval record lines of every file, as read."""
+    return filter_records(lines(spark, tables_dir)).select("source_file", "line_no", "value")
+
+
+def channel_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every channel header line with its meter, channel, unit and interval length."""
+    return parse_headers(lines(spark, tables_dir))
+
+
+def records_with_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every interval record line with the meter and block of the header above it."""
+    recs = attach_headers(lines(spark, tables_dir))
+    return recs.select(
+        "source_file", "line_no", "file", "pos",
+        F.col("header.block_id").alias("block_id"), F.col("header.nmi").alias("nmi"),
+    )
+
+
+def record_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable record with its exact total."""
+    return record_totals(interval_days(spark, tables_dir)).select(
+        "file", "pos", "nmi", "suffix", "interval_date", "total"
+    )
+
+
+def record_totals_first_48(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable record with the total of its first 48 value fields."""
+    return record_totals_fixed(interval_days(spark, tables_dir)).select(
+        "file", "pos", "nmi", "interval_date", "total"
+    )
+
+
+def blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per channel header with the number and date span of its records."""
+    ls = lines(spark, tables_dir)
+    return group_blocks(parse_headers(ls), read_interval_days(ls, on_error="keep"))
+
+
+def validation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that break a rule of the file format, with the first rule broken."""
+    _, rejects = validate_records(interval_days(spark, tables_dir, on_error="keep"))
+    return rejects.select("source_file", "line_no", "nmi", "interval_date", "reason")
+
+
+def date_order_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records out of date order, repeated or after a gap, within their block."""
+    return check_date_order(interval_days(spark, tables_dir, on_error="keep"))
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter-days read versus readings produced by the last-record-wins daily job."""
+    days = interval_days(spark, tables_dir)
+    return reconcile_load(days, daily_last(record_totals(days)))
+
+
+def half_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable record coalesced to 30-minute intervals, with its value count and total."""
+    days = coalesce_intervals(interval_days(spark, tables_dir), 30)
+    return record_totals(days).select(
+        "file", "pos", "nmi", "interval_date", "interval_length", F.size("values").alias("n_values"), "total"
+    )
+
+
+def intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per interval of every readable record, stamped with its end."""
+    return explode_intervals(interval_days(spark, tables_dir)).select(
+        "source_file", "line_no", "nmi", "interval_date", "interval_no", "interval_end", "value"
+    )

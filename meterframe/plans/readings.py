@@ -53,6 +53,13 @@ def apply_upsert_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_upsert_scripts_report(spark, tables_dir)[0]
 
 
+def upsert_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table after upserting the daily readings computed from the interval data files."""
+    from meterframe.plans.daily import daily_last_readings
+
+    return tables.merge_readings(read_table(spark, tables_dir, READINGS_TABLE), daily_last_readings(spark, tables_dir))
+
+
 def landing_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed file from the at-least-once landing log."""
     return landing.landing_dedup(read_table(spark, tables_dir, LANDINGS_TABLE))

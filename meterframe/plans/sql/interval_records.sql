@@ -1,56 +1,18 @@
--- Interval records of the lines table with their channel header and exact total,
--- restated in plain SQL: lines cleaned of CR and BOM, copies removed, pieces
--- X_1of2/X_2of2 read as one file, a header filled forward in file order, a
--- wrapped record glued to its continuation line, and records that cannot give
--- a reading (no header, bad length, bad date, a blank or text value) left out.
-WITH distinct_lines AS (
-    SELECT DISTINCT file_name, line_no, line FROM nem12_lines
-), cleaned AS (
-    SELECT
-        CASE WHEN regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 2) <> ''
-             THEN regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 1)
-                  || regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 4)
-             ELSE file_name END AS file,
-        (CASE WHEN regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 2) <> ''
-              THEN CAST(regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 2) AS BIGINT) - 1
-              ELSE 0 END) * 1099511627776 + line_no AS pos,
-        regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS v
-    FROM distinct_lines
-), typed AS (
-    SELECT file, pos, v, split_part(v, ',', 1) AS rtype,
-           trim(v) <> '' AND split_part(v, ',', 1) NOT IN ('100', '200', '300', '400', '500', '900') AS is_cont
-    FROM cleaned
-), kept AS (
-    SELECT * FROM typed WHERE rtype IN ('200', '300') OR is_cont
-), ordered AS (
-    SELECT *,
-        max(CASE WHEN rtype = '200' THEN pos END) OVER (PARTITION BY file ORDER BY pos
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header_pos,
-        lead(v) OVER (PARTITION BY file ORDER BY pos) AS next_v,
-        lead(is_cont) OVER (PARTITION BY file ORDER BY pos) AS next_is_cont,
-        lead(pos) OVER (PARTITION BY file ORDER BY pos) AS next_pos
-    FROM kept
-), headers AS (
-    SELECT file, pos AS header_pos, split_part(v, ',', 2) AS nmi, split_part(v, ',', 5) AS suffix,
-           TRY_CAST(string_split(v, ',')[9] AS INTEGER) AS interval_length
-    FROM kept WHERE rtype = '200'
-), records AS (
-    SELECT o.file, o.pos, h.nmi, h.suffix, h.interval_length,
-        CASE WHEN coalesce(o.next_is_cont, false) AND o.next_pos = o.pos + 1 THEN o.v || ',' || o.next_v ELSE o.v END AS record
-    FROM ordered o JOIN headers h ON o.file = h.file AND o.header_pos = h.header_pos
-    WHERE o.rtype = '300'
-), parsed AS (
-    SELECT file, pos, nmi, suffix,
+-- Readable interval records with their exact total: records of record_lines
+-- that have a header, a length of 1 to 1440 minutes, a real date and only
+-- numbers in their value fields.
+WITH parsed AS (
+    SELECT source_file, line_no, file, pos, block_id, nmi, suffix, interval_length, record,
         CASE WHEN regexp_full_match(string_split(record, ',')[2], '[0-9]{8}')
              THEN CAST(try_strptime(string_split(record, ',')[2], '%Y%m%d') AS DATE) END AS interval_date,
         list_transform(
             list_slice(string_split(record, ','), 3, 2 + 1440 // interval_length),
             lambda x: CASE WHEN regexp_full_match(trim(x), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                       THEN TRY_CAST(trim(x) AS DECIMAL(18, 6)) END) AS vals
-    FROM records
-    WHERE interval_length BETWEEN 1 AND 1440
+    FROM record_lines
+    WHERE block_id IS NOT NULL AND interval_length BETWEEN 1 AND 1440
 )
-SELECT file, pos, nmi, suffix, interval_date,
+SELECT source_file, line_no, file, pos, block_id, nmi, suffix, interval_length, record, interval_date, vals,
        CAST(coalesce(list_sum(vals), 0) AS DECIMAL(28, 6)) AS total
 FROM parsed
 WHERE interval_date IS NOT NULL AND len(list_filter(vals, lambda x: x IS NULL)) = 0

@@ -18,6 +18,8 @@ from meterframe.streaming.apply_deliveries import (
     delivery_stream,
     start_apply_deliveries,
 )
+from meterframe.streaming.daily_readings import VERSION_TYPE as DAILY_VERSION_TYPE
+from meterframe.streaming.daily_readings import DailyReadingsUpdater, start_daily_readings
 from meterframe.streaming.landing_audit import landing_audit, landing_stream, start_landing_audit
 from meterframe.streaming.readings_store import ReadingsStore
 
@@ -58,3 +60,23 @@ def stream_apply_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         "reading_deliveries.parquet",
     )
     return store.read()
+
+
+def run_daily_readings(spark: SparkSession, source: str, initial_table: DataFrame, work: str,
+                       file_glob: str | None = None) -> ReadingsStore:
+    store = ReadingsStore(spark, f"{work}/table", f"{work}/staging")
+    store.create(initial_table, DAILY_VERSION_TYPE)
+    updater = DailyReadingsUpdater(store, f"{work}/reports")
+    q = start_daily_readings(delivery_stream(spark, source, file_glob), updater, f"{work}/checkpoint")
+    q.awaitTermination()
+    return store
+
+
+def stream_daily_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table kept current from interval data files as they arrive."""
+    configure(spark)
+    store = run_daily_readings(
+        spark, tables_dir, read_table(spark, tables_dir, "meter_readings"),
+        work_dir(spark, "daily-readings"), "nem12_lines.parquet",
+    )
+    return store.read()

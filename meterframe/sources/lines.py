@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterframe.functions.text import clean_line
-from meterframe.operators.joins import join_small
 
 # ``name_3of7.csv`` -> logical ``name.csv``, piece 3.
 PIECE_PATTERN = r"^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$"
@@ -62,16 +61,25 @@ def lines_from_table(table: DataFrame, stitch_pieces: bool = True) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, paths: str | list[str], stitch_pieces: bool = True,
-               max_broadcast_splits: int = 2_000_000) -> DataFrame:
+               recursive: bool = False, max_broadcast_splits: int = 2_000_000) -> DataFrame:
     """Read text files in parallel and number every line within its file.
 
     Each split of a file is read by one task, in order. A first small job counts
     the lines of every split; a running sum over the splits of each file then
     gives the number of lines before each split, and a line's number is that plus
     its offset in the split. Only the per-split counts move between tasks, never
-    the text.
+    the text. The count table has one row per split; before anything runs, the
+    number of splits is bounded from the scan's file count and bytes, and within
+    ``max_broadcast_splits`` the table is broadcast (the usual case: a 100 TB lake
+    in 128 MB splits has under a million). Beyond it the text is joined by a
+    shuffle instead. Both sides come from the same scan in the same query, so
+    they always agree on the split layout.
+
+    ``source_file`` is the file's URI as Spark reports it (special characters
+    percent-encoded).
     """
-    raw = spark.read.text(paths).select(
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    raw = reader.text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -89,10 +97,21 @@ def scan_lines(spark: SparkSession, paths: str | list[str], stitch_pieces: bool
         "first_seq",
         F.coalesce(F.sum("split_lines").over(before), F.lit(0)).alias("lines_before"),
     )
-    numbered = join_small(raw, splits, ["source_file", "split_start"], max_broadcast_splits)
+    if split_bound(raw) <= max_broadcast_splits:
+        splits = F.broadcast(splits)
+    numbered = raw.join(splits, ["source_file", "split_start"], "left")
     numbered = numbered.select(
         "source_file",
         (F.col("lines_before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
         "line",
     )
     return with_positions(numbered, stitch_pieces)
+
+
+def split_bound(scan: DataFrame) -> int:
+    """An upper bound on the number of file splits a scan reads, known before it runs."""
+    jdf = scan._jdf
+    files = len(jdf.inputFiles())
+    size = int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    split = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return files + size // max(split, 1) + 1

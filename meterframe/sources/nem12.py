@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from meterframe.functions.dates import parse_yyyymmdd
 from meterframe.functions.numbers import DECIMAL_PATTERN, VALUE_TYPE
-from meterframe.functions.text import fields
-from meterframe.operators.headers import DEFAULT_BUCKET_LINES, attach_headers
+from meterframe.functions.text import fields, record_type
+from meterframe.operators.headers import DEFAULT_BUCKET_LINES, attach_headers, header_struct
 
 ON_ERROR_MODES = ("fail", "drop", "keep")
 
@@ -33,11 +33,9 @@ def filter_records(lines: DataFrame) -> DataFrame:
 
 def parse_headers(lines: DataFrame) -> DataFrame:
     """One row per ``200`` line: file, block_id, nmi, suffix, uom, interval_length."""
-    from meterframe.operators.headers import header_struct
-
     h = header_struct(F.col("value"), F.col("pos"))
     return (
-        lines.where(F.col("value").startswith("200,"))
+        lines.where(record_type(F.col("value")) == "200")
         .dropDuplicates(["file", "pos"])
         .select("source_file", "line_no", "file", h.alias("h"))
         .select("source_file", "line_no", "file", "h.*")
