@@ -24,6 +24,21 @@ def parse_decimal(text: Column, type_name: str = CONSUMPTION_TYPE, trim: bool =
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_name))
 
 
+# Characters a plain decimal number field may hold (besides the separators).
+NUMBER_CHARS = "0123456789+-.eE "
+
+
+def parse_number_field(text: Column, type_name: str = VALUE_TYPE) -> Column:
+    """A value field as an exact decimal: a plain ASCII number, optionally space-padded.
+
+    Equivalent to matching ``DECIMAL_PATTERN`` after trimming spaces, but cheaper
+    per field: a character filter rejects anything but digits, signs, points,
+    exponents and spaces (so no non-ASCII digits or tabs), and the cast rejects
+    any other misplacement.
+    """
+    return F.when(F.translate(text, NUMBER_CHARS, "") == "", F.trim(text).try_cast(type_name))
+
+
 def decimal_text(value: Column) -> Column:
     """Plain text of a decimal with trailing zeros trimmed, keeping one fractional digit.
 

@@ -11,8 +11,9 @@ RECORD_TYPES = ("100", "200", "300", "400", "500", "900")
 
 
 def clean_line(line: Column) -> Column:
-    """Drop a trailing carriage return and a leading byte order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r\\z", ""), "^﻿", "")
+    """Drop one trailing carriage return and a leading byte order mark."""
+    no_cr = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.when(no_cr.startswith("\ufeff"), F.substr(no_cr, F.lit(2))).otherwise(no_cr)
 
 
 def fields(line: Column, sep: str = ",") -> Column:

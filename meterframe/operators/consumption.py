@@ -32,7 +32,13 @@ def record_total(values: Column) -> Column:
 
 
 def record_totals(days: DataFrame) -> DataFrame:
-    """Add ``total``: the sum of every value of each record, at any interval length."""
+    """Ensure ``total``: the sum of every value of each record, at any interval length.
+
+    Records read by ``read_interval_days`` already carry it (null for a record
+    with a problem); otherwise it is added from ``values``.
+    """
+    if "total" in days.columns:
+        return days
     return days.withColumn("total", record_total(F.col("values")))
 
 
@@ -43,10 +49,10 @@ def record_totals_fixed(days: DataFrame, width: int = FIXED_WIDTH) -> DataFrame:
     15-minute record contributes only its first half day, and a blank or text
     field among them makes the total null.
     """
-    from meterframe.functions.numbers import DECIMAL_PATTERN, VALUE_TYPE
+    from meterframe.functions.numbers import parse_number_field
 
     tokens = F.slice(F.split(F.col("raw"), ",", -1), 3, width)
-    vals = F.transform(tokens, lambda x: F.when(F.trim(x).rlike(DECIMAL_PATTERN), F.trim(x).try_cast(VALUE_TYPE)))
+    vals = F.transform(tokens, lambda x: parse_number_field(x))
     total = F.when(F.size(tokens) == width, record_total(vals))
     return days.withColumn("total", total)
 
@@ -55,21 +61,39 @@ def _key_columns(extra_keys: Sequence[str]) -> list[Column]:
     return [F.col("nmi"), F.col("interval_date"), *[F.col(k) for k in extra_keys]]
 
 
+def _readable(totals: DataFrame) -> Column:
+    ok = F.col("total").isNotNull()
+    if "problem" in totals.columns:
+        ok = ok & F.col("problem").isNull()
+    return ok
+
+
+def _complete_rows(out: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
+    keys = ["nmi", "interval_date", *extra_keys]
+    cond = F.col("consumption").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return out.where(cond)
+
+
 def daily_last(totals: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """One row per (nmi, day[, extra keys]): the total of the last record in file order."""
-    order = F.struct(F.col("file"), F.col("pos"))
-    out = totals.where(F.col("total").isNotNull()).groupBy(*_key_columns(extra_keys)).agg(
-        F.max_by("total", order).alias("consumption")
-    )
-    return project_readings(out, extra_keys)
+    """One row per (nmi, day[, extra keys]): the total of the last record in file order.
+
+    Records without a total (those with a problem) take no part. They are skipped
+    inside the aggregate rather than filtered before it, so each record's total
+    is computed exactly once.
+    """
+    order = F.when(_readable(totals), F.struct(F.col("file"), F.col("pos")))
+    out = totals.groupBy(*_key_columns(extra_keys)).agg(F.max_by("total", order).alias("consumption"))
+    return project_readings(_complete_rows(out, extra_keys), extra_keys)
 
 
 def daily_sum(totals: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """One row per (nmi, day[, extra keys]): the sum of all record totals."""
-    out = totals.where(F.col("total").isNotNull()).groupBy(*_key_columns(extra_keys)).agg(
-        F.sum("total").cast(TOTAL_TYPE).alias("consumption")
+    out = totals.groupBy(*_key_columns(extra_keys)).agg(
+        F.sum(F.when(_readable(totals), F.col("total"))).cast(TOTAL_TYPE).alias("consumption")
     )
-    return project_readings(out, extra_keys)
+    return project_readings(_complete_rows(out, extra_keys), extra_keys)
 
 
 def project_readings(df: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -84,9 +108,10 @@ def project_readings(df: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame
 
 
 def count_meter_days(days: DataFrame) -> DataFrame:
-    """One row: the exact number of distinct (nmi, day) pairs among the records."""
+    """One row: the exact number of distinct (nmi, day) pairs among the readable records."""
+    ok = _readable(days) if "total" in days.columns else F.lit(True)
     return days.select(
-        F.count_distinct(F.col("nmi"), F.col("interval_date")).alias("num_nmi_date_pairs")
+        F.count_distinct(F.when(ok, F.col("nmi")), F.col("interval_date")).alias("num_nmi_date_pairs")
     )
 
 

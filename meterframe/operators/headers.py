@@ -6,7 +6,7 @@ which must not send a whole file through one task. The work is split in two
 levels:
 
 1. Lines are bucketed by position (``pos div bucket_lines``). One shuffle by
-   ``(file, bucket)`` removes copied lines and sorts each bucket; a window then
+   ``(file, bucket)`` (the file by a 64-bit hash of its name) removes copied lines and sorts each bucket; a window then
    fills headers forward inside the bucket and glues a wrapped record to its
    continuation line.
 2. A small summary holds the last header of each bucket, aggregated map-side
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from meterframe.functions.text import RECORD_TYPES, fields, is_blank, record_type
 
-DEFAULT_BUCKET_LINES = 100_000
+# Lines per bucket: small enough that a file spreads over many tasks, large
+# enough that the per-bucket summary stays a small fraction of the lines.
+DEFAULT_BUCKET_LINES = 16_384
 
 
 def header_struct(value: Column, pos: Column) -> Column:
@@ -61,6 +63,7 @@ def classify_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
     ).where(F.col("rtype").isin("200", "300") | F.col("is_cont"))
     return kept.select(
         "*",
+        F.xxhash64("file").alias("file_id"),
         F.when(F.col("rtype") == "200", header_struct(F.col("value"), F.col("pos"))).alias("header"),
         F.floor((F.col("pos") - F.col("is_cont").cast("long")) / F.lit(bucket_lines)).cast("long").alias("bucket"),
     )
@@ -68,12 +71,12 @@ def classify_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
 
 def incoming_headers(classified: DataFrame) -> DataFrame:
     """Per (file, bucket): the last header of any earlier bucket of the same file."""
-    last_in_bucket = classified.groupBy("file", "bucket").agg(
+    last_in_bucket = classified.groupBy("file_id", "file", "bucket").agg(
         F.max_by("header", F.when(F.col("header").isNotNull(), F.col("pos"))).alias("last_header")
     )
-    earlier = Window.partitionBy("file").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file_id", "file").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     return last_in_bucket.select(
-        "file", "bucket", F.last("last_header", ignorenulls=True).over(earlier).alias("incoming")
+        "file_id", "file", "bucket", F.last("last_header", ignorenulls=True).over(earlier).alias("incoming")
     )
 
 
@@ -85,12 +88,22 @@ def attach_headers(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
     ``header`` is null for a record with no header above it in its file.
     """
     classified = classify_lines(lines, bucket_lines)
-    w = Window.partitionBy("file", "bucket").orderBy("pos")
+    # Partitions and sorts lead with a 64-bit hash of the file name: file names
+    # share long prefixes, which would make every sort comparison walk strings.
+    # The name itself stays in the keys, so equal hashes never merge two files.
+    w = Window.partitionBy("file_id", "bucket", "file").orderBy("pos")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    deduped = classified.repartition("file", "bucket").dropDuplicates(["file", "bucket", "pos"])
+    # The stage after this shuffle parses every record, so it keeps the session's
+    # full shuffle parallelism rather than letting adaptive execution merge it
+    # into a few large partitions.
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deduped = classified.repartition(parts, "file_id", "bucket", "file").dropDuplicates(
+        ["file_id", "bucket", "file", "pos"]
+    )
     filled = deduped.select(
         "source_file",
         "line_no",
+        "file_id",
         "file",
         "bucket",
         "pos",
@@ -106,9 +119,10 @@ def attach_headers(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
         F.concat(F.col("value"), F.lit(","), F.col("next_value")),
     ).otherwise(F.col("value"))
     records = filled.select(
-        "source_file", "line_no", "file", "bucket", "pos", glued.alias("record"), "local_header"
+        "source_file", "line_no", "file_id", "file", "bucket", "pos", glued.alias("record"), "local_header"
     )
-    joined = records.join(incoming_headers(classified), ["file", "bucket"], "left")
+    # The join keys are the records' partitioning keys, so only the summary moves.
+    joined = records.join(incoming_headers(classified), ["file_id", "bucket", "file"], "left")
     return joined.select(
         "source_file",
         "line_no",

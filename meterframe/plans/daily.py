@@ -36,12 +36,12 @@ def interval_days(spark: SparkSession, tables_dir: str, on_error: str = "drop")
 
 def daily_last_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What did each meter consume on each day? The last record per meter-day wins."""
-    return daily_last(record_totals(interval_days(spark, tables_dir)))
+    return daily_last(interval_days(spark, tables_dir, on_error="keep"))
 
 
 def daily_sum_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily consumption adding every record of a meter-day, across channels and resends."""
-    return daily_sum(record_totals(interval_days(spark, tables_dir)))
+    return daily_sum(interval_days(spark, tables_dir, on_error="keep"))
 
 
 def daily_sum_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def daily_sum_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of distinct (meter, day) pairs with a readable record."""
-    return count_meter_days(interval_days(spark, tables_dir))
+    return count_meter_days(interval_days(spark, tables_dir, on_error="keep"))
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:

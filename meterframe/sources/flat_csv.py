@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterframe.functions.dates import parse_yyyymmdd
-from meterframe.functions.numbers import DECIMAL_PATTERN, VALUE_TYPE
+from meterframe.functions.numbers import parse_number_field
 from meterframe.functions.text import fields
 
 
@@ -29,4 +29,4 @@ def scan_flat_csv(spark: SparkSession, path: str) -> DataFrame:
 def leading_values(fields_col, width: int):
     """The first ``width`` fields as decimals; null when one is blank or text."""
     toks = F.slice(fields_col, 1, width)
-    return F.transform(toks, lambda x: F.when(F.trim(x).rlike(DECIMAL_PATTERN), F.trim(x).try_cast(VALUE_TYPE)))
+    return F.transform(toks, lambda x: parse_number_field(x))

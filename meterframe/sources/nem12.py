@@ -8,9 +8,14 @@
     n_fields int, raw string, problem string
 
 ``values`` holds the first ``1440 div interval_length`` fields after the date,
-``trailer`` the fields after them (quality, reasons, times). ``problem`` says
-why a record cannot give a reading: ``no_header``, ``bad_interval_length``,
-``bad_date`` or ``bad_value`` (a value slot that is blank or not a number).
+``trailer`` the fields after them (quality, reasons, times), and ``total`` the
+exact sum of the values. ``problem`` says why a record cannot give a reading:
+``no_header``, ``bad_interval_length``, ``bad_date`` or ``bad_value`` (a value
+slot that is blank or not a number).
+
+``total`` is computed straight from the record text in a single pass over its
+fields. Jobs that only need totals never build the ``values`` array; Spark
+prunes it.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterframe.functions.dates import parse_yyyymmdd
-from meterframe.functions.numbers import DECIMAL_PATTERN, VALUE_TYPE
+from meterframe.functions.numbers import parse_number_field
 from meterframe.functions.text import fields, record_type
 from meterframe.operators.headers import DEFAULT_BUCKET_LINES, attach_headers, header_struct
 
@@ -54,9 +59,7 @@ def parse_interval_values(record: Column, n: Column) -> dict[str, Column]:
     value_tokens = F.slice(t, 3, F.coalesce(n, F.lit(0)))
     return {
         "interval_date": parse_yyyymmdd(F.get(t, 1)),
-        "values": F.transform(
-            value_tokens, lambda x: F.when(F.trim(x).rlike(DECIMAL_PATTERN), F.trim(x).try_cast(VALUE_TYPE))
-        ),
+        "values": F.transform(value_tokens, lambda x: parse_number_field(x)),
         "trailer": F.when(
             F.size(t) > F.coalesce(n, F.lit(0)) + 2,
             F.slice(t, F.coalesce(n, F.lit(0)) + 3, F.size(t)),
@@ -65,6 +68,29 @@ def parse_interval_values(record: Column, n: Column) -> dict[str, Column]:
     }
 
 
+def record_total_from_text(record: Column, n: Column) -> Column:
+    """Exact sum of the first ``n`` value fields; null when one is not a number.
+
+    A short record (fewer than ``n`` fields after the date) adds up the fields it
+    has, provided they are all numbers; on a record with a trailer this takes in
+    the quality flag, which makes the total null.
+
+    Almost every record is plain ASCII without control characters; for those the
+    decimal cast alone decides what a number is. Any other record checks each
+    field with ``parse_number_field``.
+    """
+    from meterframe.functions.numbers import TOTAL_TYPE, VALUE_TYPE
+
+    t = fields(record)
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    plain = (F.octet_length(record) == F.length(record)) & ~record.rlike("[\\x00-\\x1f]")
+    loop_fast = F.aggregate(F.slice(t, 3, n), zero, lambda acc, x: (acc + x.try_cast(VALUE_TYPE)).cast(TOTAL_TYPE))
+    loop_checked = F.aggregate(
+        F.slice(t, 3, n), zero, lambda acc, x: (acc + parse_number_field(x)).cast(TOTAL_TYPE)
+    )
+    return F.when(n.isNotNull(), F.when(plain, loop_fast).otherwise(loop_checked))
+
+
 def read_interval_days(lines: DataFrame, on_error: str = "fail",
                        bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """Parse lines into interval records tagged with their meter channel.
@@ -92,6 +118,7 @@ def read_interval_days(lines: DataFrame, on_error: str = "fail",
         p["values"].alias("values"),
         p["trailer"].alias("trailer"),
         p["n_fields"].alias("n_fields"),
+        record_total_from_text(F.col("record"), n).alias("total"),
         F.col("record").alias("raw"),
         F.col("header").isNull().alias("_no_header"),
         n.isNull().alias("_bad_length"),
@@ -100,7 +127,7 @@ def read_interval_days(lines: DataFrame, on_error: str = "fail",
         F.when(F.col("_no_header"), F.lit("no_header"))
         .when(F.col("_bad_length"), F.lit("bad_interval_length"))
         .when(F.col("interval_date").isNull(), F.lit("bad_date"))
-        .when(F.exists("values", lambda v: v.isNull()), F.lit("bad_value"))
+        .when(F.col("total").isNull(), F.lit("bad_value"))
     )
     days = days.withColumn("problem", problem).drop("_no_header", "_bad_length")
     if on_error == "keep":
