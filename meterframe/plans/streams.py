@@ -20,6 +20,7 @@ from meterframe.streaming.apply_deliveries import (
 )
 from meterframe.streaming.daily_readings import VERSION_TYPE as DAILY_VERSION_TYPE
 from meterframe.streaming.daily_readings import DailyReadingsUpdater, start_daily_readings
+from meterframe.sources.lines import text_line_stream
 from meterframe.streaming.landing_audit import landing_audit, landing_stream, start_landing_audit
 from meterframe.streaming.readings_store import ReadingsStore
 
@@ -80,3 +81,14 @@ def stream_daily_last(spark: SparkSession, tables_dir: str) -> DataFrame:
         work_dir(spark, "daily-readings"), "nem12_lines.parquet",
     )
     return store.read()
+
+
+def run_daily_readings_from_text(spark: SparkSession, folder: str, initial_table: DataFrame, work: str,
+                                 max_files_per_trigger: int | None = None) -> ReadingsStore:
+    """Keep the readings table current from interval data text files landing in ``folder``."""
+    store = ReadingsStore(spark, f"{work}/table", f"{work}/staging")
+    store.create(initial_table, DAILY_VERSION_TYPE)
+    updater = DailyReadingsUpdater(store, f"{work}/reports", text_files=True)
+    q = start_daily_readings(text_line_stream(spark, folder, max_files_per_trigger), updater, f"{work}/checkpoint")
+    q.awaitTermination()
+    return store

@@ -64,16 +64,22 @@ def shard_of(nmi, shards: int):
 
 
 def write_sharded(readings: DataFrame, path: str, shards: int, fmt: str = "csv", mode: str = "errorifexists",
-                  table: str = "meter_readings") -> None:
+                  table: str = "meter_readings", files_per_shard: int | None = None) -> None:
     """Split readings into ``shards`` folders, each meter in exactly one, for parallel loading.
 
-    ``fmt`` is ``csv`` (headerless lines) or ``sql`` (upsert statements). Every
-    shard folder ``shard=<i>`` is written by one task.
+    ``fmt`` is ``csv`` (headerless lines) or ``sql`` (upsert statements). A shard
+    is written as up to ``files_per_shard`` files by as many tasks (by default
+    enough to use the session's shuffle parallelism), and all rows of one meter
+    go to one file, so no task writes a whole shard of a large output.
     """
     if fmt not in ("csv", "sql"):
         raise ValueError("fmt must be csv or sql")
+    if files_per_shard is None:
+        parallelism = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        files_per_shard = max(1, parallelism // shards)
     t = reading_text_columns(readings).withColumn("shard", shard_of(F.col("nmi"), shards))
-    t = t.repartition(shards, "shard")
+    part = F.pmod(F.xxhash64(F.lit("file"), F.col("nmi")), F.lit(files_per_shard))
+    t = t.repartition(shards * files_per_shard, "shard", part)
     if fmt == "csv":
         t.write.mode(mode).options(**KEEP_SPACES).partitionBy("shard").csv(path)
     else:

@@ -83,9 +83,36 @@ def scan_lines(spark: SparkSession, paths: str | list[str], stitch_pieces: bool
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("seq"),
     )
-    splits = raw.groupBy("source_file", "split_start").agg(
+    broadcast = split_bound(raw) <= max_broadcast_splits
+    return with_positions(number_split_lines(raw, broadcast), stitch_pieces)
+
+
+def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files arriving in ``folder`` as a stream, with their file and split.
+
+    Line numbers cannot be assigned on a stream; ``number_split_lines`` does it
+    per micro-batch (a file must arrive whole, within one batch).
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
+
+
+def number_split_lines(raw: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Number the lines of ``line, source_file, split_start`` rows read straight from files.
+
+    ``raw`` must come from a file scan whose partitions hold whole splits in
+    order, as a batch read or a micro-batch of a file stream does. Returns
+    ``source_file, line_no, line``.
+    """
+    seq = raw.withColumn("seq", F.monotonically_increasing_id())
+    splits = seq.groupBy("source_file", "split_start").agg(
         F.count(F.lit(1)).alias("split_lines"), F.min("seq").alias("first_seq")
     )
     before = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(
@@ -97,15 +124,12 @@ def scan_lines(spark: SparkSession, paths: str | list[str], stitch_pieces: bool
         "first_seq",
         F.coalesce(F.sum("split_lines").over(before), F.lit(0)).alias("lines_before"),
     )
-    if split_bound(raw) <= max_broadcast_splits:
-        splits = F.broadcast(splits)
-    numbered = raw.join(splits, ["source_file", "split_start"], "left")
-    numbered = numbered.select(
+    numbered = seq.join(F.broadcast(splits) if broadcast else splits, ["source_file", "split_start"], "left")
+    return numbered.select(
         "source_file",
         (F.col("lines_before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
         "line",
     )
-    return with_positions(numbered, stitch_pieces)
 
 
 def split_bound(scan: DataFrame) -> int:

@@ -1,9 +1,10 @@
 """Keep the readings table current as interval data files arrive.
 
-The stream reads a lines table (``file_name, line_no, line``) as files land;
-a file's lines must arrive together. Each micro-batch parses its files, writes
-the records it rejects to a report folder, computes the total of every record,
-and merges into the readings store with version ``(batch, file, position)``:
+The stream reads either a lines table (``file_name, line_no, line``) or the
+text files themselves as they land; a file must arrive whole, in one batch.
+Each micro-batch parses its files, writes the records it rejects to a report
+folder, computes the total of every record, and merges into the readings
+store with version ``(batch, file, position)``:
 later batches win, and within a batch the later file path and line. The
 store's state is the table itself, so a correction of any age applies.
 """
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterframe.operators.consumption import record_totals
 from meterframe.operators.headers import DEFAULT_BUCKET_LINES
-from meterframe.sources.lines import lines_from_table
+from meterframe.sources.lines import lines_from_table, number_split_lines, with_positions
 from meterframe.sources.nem12 import read_interval_days
 from meterframe.streaming.readings_store import ReadingsStore, latest_per_key
 
@@ -24,13 +25,22 @@ VERSION_TYPE = "struct<batch:bigint,file:string,pos:bigint>"
 
 
 class DailyReadingsUpdater:
-    def __init__(self, store: ReadingsStore, reports: str, bucket_lines: int = DEFAULT_BUCKET_LINES):
+    """Per-batch work; ``text_files`` when the stream carries raw text lines of files."""
+
+    def __init__(self, store: ReadingsStore, reports: str, bucket_lines: int = DEFAULT_BUCKET_LINES,
+                 text_files: bool = False):
         self.store = store
         self.reports = reports.rstrip("/")
         self.bucket_lines = bucket_lines
+        self.text_files = text_files
+
+    def _lines(self, batch: DataFrame) -> DataFrame:
+        if self.text_files:
+            return with_positions(number_split_lines(batch))
+        return lines_from_table(batch)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = read_interval_days(lines_from_table(batch), on_error="keep", bucket_lines=self.bucket_lines)
+        days = read_interval_days(self._lines(batch), on_error="keep", bucket_lines=self.bucket_lines)
         days = days.persist()
         try:
             days.where(F.col("problem").isNotNull()).select(
