@@ -8,6 +8,8 @@ folder resumes where the checkpoint stands.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterframe.plans.catalog import read_table
@@ -38,11 +40,17 @@ def stream_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_apply_deliveries(spark: SparkSession, source: str, initial_table: DataFrame,
-                         landings: DataFrame, work: str,
+                         landings: DataFrame | Callable[[], DataFrame], work: str,
                          file_glob: str | None = None) -> tuple[ReadingsStore, DeliveryApplier]:
+    """Run the delivery stream to completion.
+
+    ``landings`` is the landing log, or a function returning it as it stands,
+    which every micro-batch calls so that it sees landings logged meanwhile.
+    """
     store = ReadingsStore(spark, f"{work}/table", f"{work}/staging")
     store.create(initial_table, VERSION_TYPE)
-    applier = DeliveryApplier(store, lambda: landings, f"{work}/reports")
+    current = landings if callable(landings) else (lambda: landings)
+    applier = DeliveryApplier(store, current, f"{work}/reports")
     q = start_apply_deliveries(delivery_stream(spark, source, file_glob), applier, f"{work}/checkpoint")
     q.awaitTermination()
     applier.finish()
@@ -56,7 +64,7 @@ def stream_apply_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables_dir,
         read_table(spark, tables_dir, "meter_readings"),
-        read_table(spark, tables_dir, "landed_files"),
+        lambda: read_table(spark, tables_dir, "landed_files"),
         work_dir(spark, "apply-deliveries"),
         "reading_deliveries.parquet",
     )
