@@ -11,10 +11,5 @@ def parse_yyyymmdd(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
-def day_start(date: Column) -> Column:
-    """Midnight of a date, as a zone-free timestamp."""
-    return date.cast("timestamp_ntz")
-
-
 def yyyymmdd(ts: Column) -> Column:
     return F.date_format(ts, "yyyyMMdd")

@@ -21,11 +21,6 @@ def fields(line: Column, sep: str = ",") -> Column:
     return F.split(line, sep, -1)
 
 
-def field(tokens: Column, index: int) -> Column:
-    """The 0-based field, or null when the line is shorter."""
-    return F.get(tokens, index)
-
-
 def record_type(line: Column) -> Column:
     """The first comma-separated field of a cleaned line."""
     return F.substring_index(line, ",", 1)

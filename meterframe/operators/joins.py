@@ -1,9 +1,8 @@
-"""Join helpers with an explicit size check on the side that may be broadcast."""
+"""Materialising small intermediate results, and the bound on what may be broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterframe.session import checkpoint_root
 
@@ -15,17 +14,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write a small intermediate result to the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str], max_rows: int = MAX_BROADCAST_ROWS,
-               how: str = "left") -> DataFrame:
-    """Join ``big`` with a side expected to be small.
-
-    The small side is materialised once and counted. Within ``max_rows`` it is
-    broadcast, so ``big`` is never shuffled; above it the join falls back to a
-    shuffle join that adaptive execution can still split when keys are skewed.
-    """
-    small = materialize(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

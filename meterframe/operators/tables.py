@@ -17,7 +17,6 @@ from meterframe.operators.joins import MAX_BROADCAST_ROWS, materialize
 from meterframe.sources.deliveries import csv_lines, parse_csv_readings, parse_sql_upserts, sql_lines
 
 KEY = ["nmi", "timestamp"]
-TABLE_COLUMNS = ["id", "nmi", "timestamp", "consumption"]
 
 
 def table_rows(df: DataFrame) -> DataFrame:

@@ -56,7 +56,6 @@ class DeliveryApplier:
         self.reports = reports.rstrip("/")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse_sql_upserts(sql_lines(batch))
         parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").write.mode(
             "overwrite"
@@ -68,7 +67,6 @@ class DeliveryApplier:
         ).parquet(f"{self.reports}/pending/batch={batch_id}")
         landed = versioned.where(~F.col("version.unlanded"))
         self.store.apply(latest_per_key(landed), batch_id)
-        del spark
 
     def finish(self, final_batch_id: int = -1) -> None:
         """Apply held statements of files that have no landing, after all landed ones."""
