@@ -26,7 +26,10 @@ def record_problem(days: DataFrame) -> Column:
     return (
         F.when(F.col("block_id").isNull(), F.lit("no_header"))
         .when(
-            (F.length("nmi") != 10) | F.col("nmi").rlike(r"\s") | (F.col("nmi") != F.upper("nmi")),
+            F.col("nmi").isNull()
+            | (F.length("nmi") != 10)
+            | F.col("nmi").rlike(r"\s")
+            | (F.col("nmi") != F.upper("nmi")),
             F.lit("bad_nmi"),
         )
         .when(~F.col("interval_length").isin(*VALID_INTERVAL_LENGTHS) | F.col("interval_length").isNull(),
@@ -58,14 +61,21 @@ def previous_in_file(df: DataFrame, value: Column, bucket_lines: int = DEFAULT_B
     takes the last value of the nearest earlier bucket, from a small per-bucket
     summary. No file or block goes through one task.
     """
-    b = df.withColumn("_v", value).withColumn("_bucket", F.floor(F.col("pos") / F.lit(bucket_lines)).cast("long"))
-    w = Window.partitionBy("file", "_bucket").orderBy("pos")
+    b = (
+        df.withColumn("_v", value)
+        .withColumn("_bucket", F.floor(F.col("pos") / F.lit(bucket_lines)).cast("long"))
+        .withColumn("_file_id", F.xxhash64("file"))
+    )
+    # Keys lead with a hash of the file name, as in header attachment, so sorts
+    # compare numbers before the (long, shared-prefix) names.
+    keys = ["_file_id", "_bucket", "file"]
+    w = Window.partitionBy(*keys).orderBy("pos")
     local = b.withColumn("_prev", F.lag("_v").over(w))
-    last_in_bucket = b.groupBy("file", "_bucket").agg(F.max_by("_v", "pos").alias("_last"))
-    earlier = Window.partitionBy("file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    incoming = last_in_bucket.select("file", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_in"))
-    joined = local.join(incoming, ["file", "_bucket"], "left")
-    return joined.withColumn("previous", F.coalesce("_prev", "_in")).drop("_v", "_bucket", "_prev", "_in")
+    last_in_bucket = b.groupBy(*keys).agg(F.max_by("_v", "pos").alias("_last"))
+    earlier = Window.partitionBy("_file_id", "file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = last_in_bucket.select(*keys, F.last("_last", ignorenulls=True).over(earlier).alias("_in"))
+    joined = local.join(incoming, keys, "left")
+    return joined.withColumn("previous", F.coalesce("_prev", "_in")).drop("_v", "_bucket", "_file_id", "_prev", "_in")
 
 
 def check_date_order(days: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:

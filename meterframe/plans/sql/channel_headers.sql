@@ -11,6 +11,6 @@ WITH cleaned AS (
         regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS v
     FROM nem12_lines
 )
-SELECT source_file, line_no, file, pos AS block_id, split_part(v, ',', 2) AS nmi, split_part(v, ',', 5) AS suffix,
-    split_part(v, ',', 8) AS uom, TRY_CAST(string_split(v, ',')[9] AS INTEGER) AS interval_length
+SELECT source_file, line_no, file, pos AS block_id, string_split(v, ',')[2] AS nmi, string_split(v, ',')[5] AS suffix,
+    string_split(v, ',')[8] AS uom, TRY_CAST(string_split(v, ',')[9] AS INTEGER) AS interval_length
 FROM cleaned WHERE split_part(v, ',', 1) = '200'

@@ -31,8 +31,8 @@ WITH distinct_lines AS (
         lead(pos) OVER (PARTITION BY file ORDER BY pos) AS next_pos
     FROM kept
 ), headers AS (
-    SELECT file, pos AS header_pos, split_part(v, ',', 2) AS nmi, split_part(v, ',', 5) AS suffix,
-           split_part(v, ',', 8) AS uom, TRY_CAST(string_split(v, ',')[9] AS INTEGER) AS interval_length
+    SELECT file, pos AS header_pos, string_split(v, ',')[2] AS nmi, string_split(v, ',')[5] AS suffix,
+           string_split(v, ',')[8] AS uom, TRY_CAST(string_split(v, ',')[9] AS INTEGER) AS interval_length
     FROM kept WHERE rtype = '200'
 )
 SELECT o.source_file, o.line_no, o.file, o.pos, h.header_pos AS block_id, h.nmi, h.suffix, h.uom, h.interval_length,

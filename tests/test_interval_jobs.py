@@ -19,6 +19,7 @@ CASES = [
     (exports.fixed_width_daily_sum, "daily_sum_first_48", RECORDS + ("record_totals_first_48",)),
     (daily.blocks, "channel_blocks", ("record_lines", "channel_headers")),
     (daily.date_order_findings, "date_order_findings", ("record_lines",)),
+    (daily.validation_rejects, "rejected_records", ("record_lines",)),
     (daily.load_reconciliation, "load_reconciliation", RECORDS),
     (daily.half_hourly, "half_hourly_records", RECORDS),
     (daily.intervals, "record_intervals", RECORDS),
