@@ -10,7 +10,7 @@ levels:
    fills headers forward inside the bucket and glues a wrapped record to its
    continuation line.
 2. A small summary holds the last header of each bucket, aggregated map-side
-   before its shuffle. A running ``last`` over the buckets of a file gives the
+   (by hash, over header rows only) before its shuffle. A running ``last`` over the buckets of a file gives the
    header that enters each bucket from above. The records leave step 1 already
    hash-partitioned and sorted by ``(file, bucket)``, so joining the summary back
    moves only the summary; the records are not shuffled again.
@@ -71,8 +71,11 @@ def classify_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
 
 def incoming_headers(classified: DataFrame) -> DataFrame:
     """Per (file, bucket): the last header of any earlier bucket of the same file."""
+    # Only header rows enter the list (a bucket holds at most bucket_lines of
+    # them), so a hash aggregate collects them without sorting every line.
+    positioned = F.when(F.col("header").isNotNull(), F.struct(F.col("pos"), F.col("header")))
     last_in_bucket = classified.groupBy("file_id", "file", "bucket").agg(
-        F.max_by("header", F.when(F.col("header").isNotNull(), F.col("pos"))).alias("last_header")
+        F.array_max(F.collect_list(positioned)).getField("header").alias("last_header")
     )
     earlier = Window.partitionBy("file_id", "file").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     return last_in_bucket.select(
