@@ -128,3 +128,8 @@ def intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_intervals(interval_days(spark, tables_dir)).select(
         "source_file", "line_no", "nmi", "interval_date", "interval_no", "interval_end", "value"
     )
+
+
+def daily_sum_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily consumption per meter, channel (suffix) and day, adding every record."""
+    return daily_sum(interval_days(spark, tables_dir, on_error="keep"), extra_keys=["suffix"])

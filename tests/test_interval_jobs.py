@@ -16,6 +16,7 @@ CASES = [
     (daily.record_totals_table, "record_totals", RECORDS),
     (daily.record_totals_first_48, "record_totals_first_48", RECORDS),
     (daily.daily_sum_fixed_width, "daily_sum_first_48", RECORDS + ("record_totals_first_48",)),
+    (daily.daily_sum_by_channel, "daily_sum_by_channel", RECORDS),
     (exports.fixed_width_daily_sum, "daily_sum_first_48", RECORDS + ("record_totals_first_48",)),
     (daily.blocks, "channel_blocks", ("record_lines", "channel_headers")),
     (daily.date_order_findings, "date_order_findings", ("record_lines",)),
