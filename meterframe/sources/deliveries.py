@@ -10,14 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
 from meterframe.functions.dates import parse_yyyymmdd
-from meterframe.functions.numbers import CONSUMPTION_TYPE, parse_decimal
+from meterframe.functions.numbers import parse_decimal
 from meterframe.functions.sql_text import parse_upsert
 from meterframe.functions.text import fields
 
 CSV_HEADER = "nmi,timestamp,consumption"
 
+# The declared schema of a reading CSV line; fields are typed by it, never inferred.
+CSV_READING_SCHEMA = StructType(
+    [
+        StructField("nmi", StringType()),
+        StructField("timestamp", TimestampNTZType()),
+        StructField("consumption", DecimalType(28, 6)),
+    ]
+)
+
 
 def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
@@ -51,9 +61,10 @@ def parse_csv_readings(lines: DataFrame) -> DataFrame:
     ``bad_consumption`` (not a number once trimmed); null for a good line.
     """
     t = fields(F.col("line"))
-    nmi = F.get(t, 0)
-    ts = parse_yyyymmdd(F.get(t, 1)).cast("timestamp_ntz")
-    consumption = parse_decimal(F.get(t, 2), CONSUMPTION_TYPE, trim=True)
+    types = {f.name: f.dataType for f in CSV_READING_SCHEMA.fields}
+    nmi = F.get(t, 0).cast(types["nmi"])
+    ts = parse_yyyymmdd(F.get(t, 1)).cast(types["timestamp"])
+    consumption = parse_decimal(F.get(t, 2), types["consumption"].simpleString(), trim=True)
     reason = (
         F.when(F.size(t) != 3, F.lit("bad_fields"))
         .when(nmi.isNull() | (F.length(nmi) < 1) | (F.length(nmi) > 10), F.lit("bad_nmi"))
