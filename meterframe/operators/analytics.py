@@ -16,16 +16,21 @@ def lookup_meter(readings: DataFrame, nmis: Sequence[str], start: dt.date, end:
 
     NMIs match exactly (case, spaces and quotes included). The filter is a plain
     ``IN`` list and a half-open timestamp range, so it reaches the Parquet scan:
-    row groups and files whose statistics exclude the meters or days are not read,
-    and a table partitioned by day is pruned to the days asked for.
+    row groups and files whose statistics exclude the meters or days are not read.
+    On a table written by ``write_readings_table`` (partitioned by ``month``,
+    sorted by meter) only the months asked for are listed at all.
     """
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return readings.where(
+    cond = (
         F.col("nmi").isin(list(nmis))
         & (F.col("timestamp") >= F.lit(lo).cast("timestamp_ntz"))
         & (F.col("timestamp") < F.lit(hi).cast("timestamp_ntz"))
-    ).select("nmi", "timestamp", "consumption")
+    )
+    if "month" in readings.columns:
+        # A table written by write_readings_table: prune to the months asked for.
+        cond = cond & F.col("month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m"))
+    return readings.where(cond).select("nmi", "timestamp", "consumption")
 
 
 def rollup_consumption(readings: DataFrame, period: str = "week", by: Sequence[str] = ("nmi",)) -> DataFrame:

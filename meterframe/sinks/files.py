@@ -99,3 +99,20 @@ def flatten_records(days: DataFrame) -> DataFrame:
 def write_flat_records(days: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Stage flattened records as text, ready for a plain CSV reader."""
     flatten_records(days).write.mode(mode).text(path)
+
+
+def write_readings_table(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the readings table laid out for lookups of a few meters over a date range.
+
+    Files are partitioned by month, so a date range reads only its months, and
+    rows are sorted by meter and day inside each file, so Parquet row-group
+    statistics let a lookup skip every row group that cannot hold its meters.
+    """
+    (
+        readings.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
+        .repartition("month")
+        .sortWithinPartitions("nmi", "timestamp")
+        .write.mode(mode)
+        .partitionBy("month")
+        .parquet(path)
+    )

@@ -81,3 +81,22 @@ def test_landing_dedup_with_copies_and_unknown_senders(spark):
     got = {r["file_name"]: r for r in landing_dedup(df).collect()}
     assert got["f"]["first_landing_id"] == 1 and got["f"]["landings"] == 4 and got["f"]["sender"] == "S1"
     assert got["g"]["sender"] is None and got["g"]["landings"] == 1
+
+
+def test_lookup_on_laid_out_table_prunes_and_pushes_down(spark, sf001, tmp_folder):
+    import datetime as dt2
+
+    from meterframe.operators.analytics import lookup_meter
+    from meterframe.plans.catalog import read_table
+    from meterframe.sinks.files import write_readings_table
+
+    path = f"{tmp_folder}/readings"
+    write_readings_table(read_table(spark, sf001, "meter_readings"), path)
+    table = spark.read.parquet(path)
+    start, end = dt2.date(2025, 10, 6), dt2.date(2025, 10, 19)
+    nmis = ["ZH40000001", "ZQ00000001"]
+    got = lookup_meter(table, nmis, start, end)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "In(nmi" in plan
+    want = lookup_meter(read_table(spark, sf001, "meter_readings"), nmis, start, end)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and want.count() > 0
