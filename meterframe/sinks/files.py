@@ -104,13 +104,15 @@ def write_flat_records(days: DataFrame, path: str, mode: str = "errorifexists")
 def write_readings_table(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the readings table laid out for lookups of a few meters over a date range.
 
-    Files are partitioned by month, so a date range reads only its months, and
-    rows are sorted by meter and day inside each file, so Parquet row-group
-    statistics let a lookup skip every row group that cannot hold its meters.
+    Files are partitioned by month, so a date range reads only its months. Rows
+    are range-partitioned by (month, meter), so a busy month is written by many
+    tasks, each file holds a contiguous range of meters, and rows are sorted by
+    meter and day inside it: file and row-group statistics let a lookup skip
+    everything that cannot hold its meters.
     """
     (
         readings.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
-        .repartition("month")
+        .repartitionByRange("month", "nmi")
         .sortWithinPartitions("nmi", "timestamp")
         .write.mode(mode)
         .partitionBy("month")

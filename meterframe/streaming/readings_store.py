@@ -85,9 +85,12 @@ class ReadingsStore:
         )
         stage = f"{self.staging}/batch={batch_id}"
         out.write.mode("overwrite").parquet(stage)
+        # Spread each day over tasks by meter, so a day touched by a large share
+        # of the updates is not written by one task.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             self.spark.read.parquet(stage)
-            .repartition("day")
+            .repartition(parts, "day", "nmi")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
