@@ -76,14 +76,27 @@ def _complete_rows(out: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
     return out.where(cond)
 
 
-def daily_last(totals: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """One row per (nmi, day[, extra keys]): the total of the last record in file order.
+ORDERS = ("file", "update_time")
+
+
+def daily_last(totals: DataFrame, extra_keys: Sequence[str] = (), order_by: str = "file") -> DataFrame:
+    """One row per (nmi, day[, extra keys]): the total of the last record.
+
+    ``order_by="file"`` takes the last record in file order (file path, then
+    line). ``order_by="update_time"`` takes the record with the latest update
+    time of its own, so a correction wins whatever file it came in; records
+    without an update time come first, and ties fall back to file order.
 
     Records without a total (those with a problem) take no part. They are skipped
     inside the aggregate rather than filtered before it, so each record's total
     is computed exactly once.
     """
-    order = F.when(_readable(totals), F.struct(F.col("file"), F.col("pos")))
+    if order_by not in ORDERS:
+        raise ValueError(f"order_by must be one of {ORDERS}")
+    keys = [F.col("file"), F.col("pos")]
+    if order_by == "update_time":
+        keys = [F.col("update_time"), *keys]
+    order = F.when(_readable(totals), F.struct(*keys))
     out = totals.groupBy(*_key_columns(extra_keys)).agg(F.max_by("total", order).alias("consumption"))
     return project_readings(_complete_rows(out, extra_keys), extra_keys)
 

@@ -133,3 +133,8 @@ def intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sum_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily consumption per meter, channel (suffix) and day, adding every record."""
     return daily_sum(interval_days(spark, tables_dir, on_error="keep"), extra_keys=["suffix"])
+
+
+def daily_latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily consumption per meter and day from the record with the latest update time."""
+    return daily_last(interval_days(spark, tables_dir, on_error="keep"), order_by="update_time")

@@ -13,6 +13,7 @@ WITH parsed AS (
     WHERE block_id IS NOT NULL AND interval_length BETWEEN 1 AND 1440
 )
 SELECT source_file, line_no, file, pos, block_id, nmi, suffix, interval_length, record, interval_date, vals,
-       CAST(coalesce(list_sum(vals), 0) AS DECIMAL(28, 6)) AS total
+       CAST(coalesce(list_sum(vals), 0) AS DECIMAL(28, 6)) AS total,
+       try_strptime(string_split(record, ',')[2 + 1440 // interval_length + 4], '%Y%m%d%H%M%S') AS update_time
 FROM parsed
 WHERE interval_date IS NOT NULL AND len(list_filter(vals, lambda x: x IS NULL)) = 0

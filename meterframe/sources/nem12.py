@@ -8,8 +8,9 @@
     n_fields int, raw string, problem string
 
 ``values`` holds the first ``1440 div interval_length`` fields after the date,
-``trailer`` the fields after them (quality, reasons, times), and ``total`` the
-exact sum of the values. ``problem`` says why a record cannot give a reading:
+``trailer`` the fields after them (quality, reasons, times), ``update_time`` the
+record's update time from the trailer (null when missing or malformed), and
+``total`` the exact sum of the values. ``problem`` says why a record cannot give a reading:
 ``no_header``, ``bad_interval_length``, ``bad_date`` or ``bad_value`` (a value
 slot that is blank or not a number).
 
@@ -118,6 +119,7 @@ def read_interval_days(lines: DataFrame, on_error: str = "fail",
         p["values"].alias("values"),
         p["trailer"].alias("trailer"),
         p["n_fields"].alias("n_fields"),
+        F.try_to_timestamp(F.get(p["trailer"], 3), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz").alias("update_time"),
         record_total_from_text(F.col("record"), n).alias("total"),
         F.col("record").alias("raw"),
         F.col("header").isNull().alias("_no_header"),

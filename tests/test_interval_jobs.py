@@ -17,6 +17,7 @@ CASES = [
     (daily.record_totals_first_48, "record_totals_first_48", RECORDS),
     (daily.daily_sum_fixed_width, "daily_sum_first_48", RECORDS + ("record_totals_first_48",)),
     (daily.daily_sum_by_channel, "daily_sum_by_channel", RECORDS),
+    (daily.daily_latest_update, "daily_latest_update", RECORDS),
     (exports.fixed_width_daily_sum, "daily_sum_first_48", RECORDS + ("record_totals_first_48",)),
     (daily.blocks, "channel_blocks", ("record_lines", "channel_headers")),
     (daily.date_order_findings, "date_order_findings", ("record_lines",)),
