@@ -30,10 +30,23 @@ KEY = ["nmi", "timestamp"]
 class ReadingsStore:
     """The readings table at ``path``, with staging space under ``staging``."""
 
-    def __init__(self, spark: SparkSession, path: str, staging: str):
+    def __init__(self, spark: SparkSession, path: str, staging: str, version_type: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.staging = staging.rstrip("/")
+        self.version_type = version_type
+
+    def _schema(self) -> str:
+        if self.version_type is None:
+            raise ValueError("the store's version type is unknown; pass it or call create() first")
+        return (
+            f"id string, nmi string, timestamp timestamp_ntz, consumption {CONSUMPTION_TYPE}, "
+            f"version {self.version_type}, day date"
+        )
+
+    def _read_all(self, path: str) -> DataFrame:
+        # A declared schema: a table with no rows has no files to infer one from.
+        return self.spark.read.schema(self._schema()).parquet(path)
 
     def exists(self) -> bool:
         jvm = self.spark._jvm
@@ -43,6 +56,7 @@ class ReadingsStore:
 
     def create(self, table: DataFrame, version_type: str) -> None:
         """Write the initial table once; a later call keeps what is there."""
+        self.version_type = version_type
         if self.exists():
             return
         rows = table.select(
@@ -57,7 +71,7 @@ class ReadingsStore:
 
     def read(self) -> DataFrame:
         """The table as ``id, nmi, timestamp, consumption``."""
-        return self.spark.read.parquet(self.path).select("id", "nmi", "timestamp", "consumption")
+        return self._read_all(self.path).select("id", "nmi", "timestamp", "consumption")
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Merge ``updates`` (``nmi, timestamp, consumption, version``; one row per key)."""
@@ -71,7 +85,7 @@ class ReadingsStore:
         days = [r["day"] for r in updates.select("day").distinct().collect()]
         if not days:
             return
-        current = self.spark.read.parquet(self.path).where(F.col("day").isin(days))
+        current = self._read_all(self.path).where(F.col("day").isin(days))
         merged = current.join(updates, [*KEY, "day"], "full_outer")
         newer = F.col("new_version").isNotNull() & (
             F.col("version").isNull() | (F.col("new_version") > F.col("version"))
@@ -89,7 +103,7 @@ class ReadingsStore:
         # of the updates is not written by one task.
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            self.spark.read.parquet(stage)
+            self._read_all(stage)
             .repartition(parts, "day", "nmi")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -56,3 +56,35 @@ def test_apply_deliveries_restart(spark, sf001, tmp_folder):
         store, _ = streams.run_apply_deliveries(spark, source, table, landings, work)
     con = duck(sf001, {"applied_upserts": read_sql("applied_upserts")})
     assert_same(store.read(), con, read_sql("readings_after_landed_upserts"))
+
+
+def test_delivery_stream_reports_failures_and_applies_unlanded_files_last(spark, tmp_folder):
+    import datetime as dt
+    from decimal import Decimal
+
+    # Made-up delivery scripts: "a.sql" has no landing, so it is applied last
+    # although its name sorts first; "b.sql" holds one failing line.
+    def stmt(nmi, day, c):
+        return (f"INSERT INTO meter_readings(nmi, timestamp, consumption) VALUES('{nmi}', '{day}', {c}) "
+                f"ON CONFLICT (nmi, timestamp) DO UPDATE SET consumption = {c};")
+
+    lines = spark.createDataFrame(
+        [("a.sql", 1, stmt("N1", "20250101", "1")),
+         ("b.sql", 1, stmt("N1", "20250101", "2")),
+         ("b.sql", 2, "-- comment"),
+         ("b.sql", 3, stmt("N2", "20250132", "3")),
+         ("c.csv", 1, "N3,20250101,3")],
+        "file_name string, line_no long, line string",
+    )
+    source = f"{tmp_folder}/source"
+    lines.coalesce(1).write.parquet(source)
+    landings = spark.createDataFrame(
+        [(1, "b.sql", dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc), "S", 1)],
+        "landing_id long, file_name string, landed_at timestamp, sender string, attempt int",
+    )
+    table = spark.createDataFrame([], "id string, nmi string, timestamp timestamp_ntz, consumption decimal(28,6)")
+    store, applier = streams.run_apply_deliveries(spark, source, table, landings, f"{tmp_folder}/work")
+    got = {(r["nmi"], r["timestamp"].strftime("%Y%m%d")): r["consumption"] for r in store.read().collect()}
+    assert got == {("N1", "20250101"): Decimal(1)}
+    failures = [(r["file_name"], r["line_no"], r["reason"]) for r in applier.failures().collect()]
+    assert failures == [("b.sql", 3, "bad_timestamp")]
