@@ -6,7 +6,7 @@ WITH cleaned AS (
                   || regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 4)
              ELSE file_name END AS file,
         (CASE WHEN regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 2) <> ''
-              THEN CAST(regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 2) AS BIGINT) - 1
+              THEN CAST(regexp_extract(file_name, '^(.*)_([0-9]+)of([0-9]+)(\.[^./]*)?$', 2) AS BIGINT)
               ELSE 0 END) * 1099511627776 + line_no AS pos,
         regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS v
     FROM nem12_lines

@@ -33,15 +33,18 @@ def logical_file(source_file: Column) -> Column:
 
 
 def piece_number(source_file: Column) -> Column:
+    """The piece of a cut file (1, 2, ...), or 0 for a file that was not cut."""
     piece = F.regexp_extract(source_file, PIECE_PATTERN, 2)
-    return F.when(piece != "", piece.cast("long")).otherwise(F.lit(1)).cast("long")
+    return F.when(piece != "", piece.cast("long")).otherwise(F.lit(0)).cast("long")
 
 
 def with_positions(df: DataFrame, stitch_pieces: bool = True) -> DataFrame:
     """Add ``file``, ``pos`` and the cleaned ``value`` to rows of source_file, line_no, line."""
     if stitch_pieces:
         file = logical_file(F.col("source_file"))
-        pos = F.shiftleft(piece_number(F.col("source_file")) - 1, PIECE_SHIFT) + F.col("line_no")
+        # Each piece gets its own range of positions, after those of an uncut
+        # file of the same name, so no two lines ever share a position.
+        pos = F.shiftleft(piece_number(F.col("source_file")), PIECE_SHIFT) + F.col("line_no")
     else:
         file = F.col("source_file")
         pos = F.col("line_no")

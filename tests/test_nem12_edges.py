@@ -151,3 +151,14 @@ def test_validation_reasons(spark):
     assert sorted(r["reason"] for r in rejects.collect()) == [
         "bad_interval_length", "bad_nmi", "bad_nmi", "bad_value"]
     assert valid.count() == 1
+
+
+def test_uncut_file_and_pieces_of_the_same_name_keep_all_lines(spark):
+    files = {
+        "x.csv": [header("NMI0000001"), record("20251001")],
+        "x_1of2.csv": [header("NMI0000002"), record("20251001")],
+        "x_2of2.csv": [record("20251002")],
+    }
+    days = days_of(spark, files)
+    got = sorted((r["nmi"], str(r["interval_date"])) for r in days.collect())
+    assert got == [("NMI0000001", "2025-10-01"), ("NMI0000002", "2025-10-01"), ("NMI0000002", "2025-10-02")]
