@@ -272,9 +272,12 @@ def nearest_neighbours(
         "vector_block", F.explode(all_vector_blocks)
     )
 
+    result = [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]
+    nothing = pa.schema(result).empty_table()
+
     def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         if not vectors.num_rows or not queries.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return nothing
         query_ids = queries["query_id"].to_numpy()
         rows, found, scores = best_matches(
             to_matrix(queries["query"]),
