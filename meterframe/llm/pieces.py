@@ -8,7 +8,8 @@ tokens. Pieces repeat far more often than texts do; each is encoded once per wor
 from __future__ import annotations
 
 import re
-import struct
+import sys
+from array import array
 from collections.abc import Callable, Iterable
 
 import regex
@@ -23,22 +24,22 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+CLOSING = {",", "."}
 _WIDE_GAP = re.compile(r" \s")
 _PIECE_START = re.compile(r" (?=\S)")
 
 
 class PieceCache(dict):
-    """Ids of pieces as little-endian 32-bit bytes, starting anew when full."""
+    """Ids of pieces as little-endian 32-bit bytes; once full, new pieces are not kept."""
 
-    def __init__(self, encode: Callable[[str], bytes], lead: str):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode, self.lead = encode, lead
+        self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(self.lead + piece)
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = ids
+        ids = self.encode(piece)
+        if len(self) < CACHED_PIECES:
+            self[piece] = ids
         return ids
 
 
@@ -48,14 +49,21 @@ class PieceEncoder:
     def __init__(self, encode_word: Callable[[str], Iterable[int]]):
         self.encode_word = encode_word
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.first = PieceCache(self._encode_piece, lead="")
-        self.spaced = PieceCache(self._encode_piece, lead=" ")
+        self.first = PieceCache(self._encode_piece)
+        self.spaced = PieceCache(self._encode_spaced)
+
+    def _encode_spaced(self, piece: str) -> bytes:
+        # Words, with or without a closing mark, are told without splitting.
+        if piece.isalpha():
+            return pack_ids(self.encode_word(" " + piece))
+        if piece[-1:] in CLOSING and piece[:-1].isalpha():
+            return self.spaced[piece[:-1]] + self.first[piece[-1]]
+        return self._encode_piece(" " + piece)
 
     def _encode_piece(self, piece: str) -> bytes:
         words = self.split(piece)
         if len(words) == 1:
-            ids = list(self.encode_word(piece))
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return pack_ids(self.encode_word(piece))
         return b"".join(
             self.spaced[word[1:]] if word[0] == " " else self.first[word] for word in words
         )
@@ -69,6 +77,14 @@ class PieceEncoder:
         return self.first[pieces[0]] + b"".join(ids)
 
 
+def pack_ids(ids: Iterable[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 _WORKER_ENCODERS: dict[str, PieceEncoder] = {}
 
 
@@ -94,8 +110,13 @@ def _library_encoder(tokenizer_json: str) -> PieceEncoder:
     model = Tokenizer.from_str(tokenizer_json).model
     letters = byte_letters()
 
+    tokenize, space = model.tokenize, letters[32]
+
     def encode_word(word: str) -> list[int]:
-        return [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
+        if word.isascii() and word[1:].isalpha() and word[0] == " ":
+            return [token.id for token in tokenize(space + word[1:])]
+        visible = word.encode().decode("latin-1").translate(letters)
+        return [token.id for token in tokenize(visible)]
 
     return PieceEncoder(encode_word)
 

@@ -114,7 +114,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    # One row per range of ids, so the running sum over them is small.
+    # One row per range of ids, at most one per shuffle partition: small enough to sum in one
+    # task and to send to all.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         shards.groupBy("part")
@@ -123,7 +124,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
     return (
         shards.mapInArrow(unpack, "part int, doc_id long, start long, ids binary")
-        .join(offsets, "part")
+        .join(F.broadcast(offsets), "part")
         .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
     )
 
