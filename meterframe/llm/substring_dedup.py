@@ -25,17 +25,38 @@ WORDS_AT_ONCE = 1 << 18
 # Bytes kept of a window's hash, beside the 64 bits of its symbol's name.
 CODE_BYTES = 6
 
+# Symbols that name over one in so many stretches of a sample of texts are common.
+COMMON = 1000
+SAMPLE_TEXTS = 2000
+
 STRETCHES = "symbol long, doc_id long, version int, start int, codes binary"
 REPEATS = "doc_id long, version int, start int, windows long"
 
 
-def filed_windows(texts: DataFrame, window: int) -> DataFrame:
+def common_symbols(texts: DataFrame, window: int) -> list[int]:
+    """Symbols that would gather a large share of all stretches, told from a sample of texts.
+
+    There are at most ``COMMON``. They only decide where windows meet, not which repeat.
+    """
+    share = min(1.0, 1.5 * SAMPLE_TEXTS / max(1, texts.count()))
+    drawn = F.pmod(F.xxhash64("version", "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = filed_windows(texts.where(drawn).limit(2 * SAMPLE_TEXTS), window, [])
+    counts = sample.groupBy("symbol").count()
+    top = counts.orderBy(F.desc("count"), "symbol").limit(COMMON + 1).collect()
+    total = sum(row["count"] for row in top)
+    return sorted(row.symbol for row in top[:COMMON] if row["count"] > max(20, total // COMMON))
+
+
+def filed_windows(texts: DataFrame, window: int, common: list[int]) -> DataFrame:
     """Windows of all texts ``(doc_id, version, text)``, in stretches filed under one symbol.
 
     A stretch holds the hashes of consecutive windows, the first of which starts at word
     ``start``; they contain the same occurrence of the symbol, so there are at most ``window``.
+    Windows with a symbol in ``common`` are each filed under their own hash instead.
     """
 
+    often = np.array(common, dtype=np.int64).view(np.uint64)
+
     def stretches(ids: list, versions: list, texts: list[list[bytes]]) -> pa.RecordBatch:
         sizes = np.array([len(text) for text in texts])
         words = np.fromiter(
@@ -45,6 +66,8 @@ def filed_windows(texts: DataFrame, window: int) -> DataFrame:
         )
         codes = window_codes(words, window)
         names, places = anchors(words, codes, window)
+        alone = np.flatnonzero(np.isin(names, often))
+        names[alone], places[alone] = codes[alone], -1 - alone
         owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         whole = owner[: len(codes)] == owner[window - 1 :]
         at = np.flatnonzero(whole)
@@ -205,8 +228,9 @@ def remove_repeats(
         version.alias("version"),
         F.col(text_col).cast("string").cast("binary").alias("text"),
     )
+    filed = filed_windows(texts, window, common_symbols(texts, window))
     repeats = (
-        repeated_windows(filed_windows(texts, window))
+        repeated_windows(filed)
         .groupBy(F.col("doc_id").alias("_repeats_id"), F.col("version").alias("_repeats_version"))
         .agg(F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows"))
     )
