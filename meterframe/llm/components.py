@@ -8,34 +8,33 @@ from pyspark.sql import functions as F
 from meterframe.session import checkpoint_root
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """Links ``(a, b)``, ``a > b``, that join the same nodes by shorter ways to smaller ones.
+
+    First each node ties its larger neighbours to its smallest one, then its smaller
+    neighbours. The result is written to the shared checkpoint folder.
+    """
+    checkpoint_root(links.sparkSession)
+    return _turn(_turn(_downwards(links), larger=True), larger=False).distinct().checkpoint()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` of every node of ``links (a, b)``, named by its smallest node.
 
-    Links are moved towards smaller nodes in turns until every node hangs on the smallest
-    of its component: first each node ties its larger neighbours to its smallest one, then
-    its smaller neighbours. The number of turns grows with the logarithm of the graph's
-    size. Every turn is written to the shared checkpoint folder.
+    Links are contracted until every node hangs on the smallest of its component. The number
+    of contractions grows with the logarithm of the graph's size.
     """
-    checkpoint_root(links.sparkSession)
-    edges = _downwards(links.select("a", "b")).checkpoint()
-    state = _state(edges)
-    while True:
-        edges = _turn(_turn(edges, larger=True), larger=False).checkpoint()
-        before, state = state, _state(edges)
-        if state == before:
-            break
+    edges, state = contracted(links), None
+    while (now := _state(edges)) != state:
+        edges, state = contracted(edges), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )
 
 
 def _downwards(links: DataFrame) -> DataFrame:
-    """Distinct links with the larger node first."""
-    return (
-        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .where("a > b")
-        .distinct()
-    )
+    """Links with the larger node first, without those of a node to itself."""
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
 
 
 def _state(edges: DataFrame) -> tuple:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterframe.llm.components import components
+from meterframe.llm.components import components, contracted
 from meterframe.llm.fingerprints import with_fingerprints
 from meterframe.plans.catalog import read_table
 from meterframe.session import checkpoint_root
@@ -42,8 +42,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints ``(node, fp)`` within reach.
 
     A large group of near copies would have links between all its pairs. So fingerprints
-    are first linked only to the lowest and highest that share an entry. Then entries
-    whose fingerprints are still in different components are joined in full.
+    are first linked only to the lowest and highest that share an entry, and these links
+    are contracted. Then entries whose fingerprints don't hang together yet are joined in full.
     """
     entries = wildcard_entries(prints, max_distance)
     shared = Window.partitionBy("entry")
@@ -54,11 +54,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
         .select("fp", "node", F.explode(F.array("low", "high")).alias("end"))
         .where((F.col("fp") != F.col("end.fp")) & _close("fp", "end.fp", max_distance))
         .select(F.col("node").alias("a"), F.col("end.node").alias("b"))
-        .distinct()
-        .checkpoint()
     )
-    grouped = prints.join(components(stars), "node", "left").select(
-        "node", "fp", F.coalesce("component", "node").alias("group")
+    ties = contracted(stars)
+    hangs_on = ties.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
+    grouped = prints.join(hangs_on, "node", "left").select(
+        "node", "fp", F.coalesce("group", "node").alias("group")
     )
     apart = (
         wildcard_entries(grouped, max_distance)
@@ -72,7 +72,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
         .where((F.col("group") < F.col("other_group")) & _close("fp", "other_fp", max_distance))
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
     )
-    return stars.union(bridges)
+    return ties.union(bridges)
 
 
 def near_duplicates(
