@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from meterframe.session import checkpoint_root
 
 
-def contracted(links: DataFrame) -> DataFrame:
-    """Links ``(a, b)``, ``a > b``, that join the same nodes by shorter ways to smaller ones.
+def stored_links(links: DataFrame) -> DataFrame:
+    """Distinct ``links (a, b)``, larger node first, written to the shared checkpoint folder."""
+    checkpoint_root(links.sparkSession)
+    return _downwards(links).distinct().checkpoint()
+
+
+def contracted(stored: DataFrame) -> DataFrame:
+    """Stored links that join the same nodes by shorter ways to smaller ones.
 
     First each node ties its larger neighbours to its smallest one, then its smaller
-    neighbours. The result is written to the shared checkpoint folder.
+    neighbours. Both results are stored, since each is read several times.
     """
-    checkpoint_root(links.sparkSession)
-    return _turn(_turn(_downwards(links), larger=True), larger=False).distinct().checkpoint()
+    return stored_links(_turn(stored_links(_turn(stored, larger=True)), larger=False))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     Links are contracted until every node hangs on the smallest of its component. The number
     of contractions grows with the logarithm of the graph's size.
     """
-    edges, state = contracted(links), None
+    edges, state = stored_links(links), None
     while (now := _state(edges)) != state:
         edges, state = contracted(edges), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterframe.llm.components import components, contracted
+from meterframe.llm.components import components, contracted, stored_links
 from meterframe.llm.fingerprints import with_fingerprints
 from meterframe.plans.catalog import read_table
 from meterframe.session import checkpoint_root
@@ -55,7 +55,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
         .where((F.col("fp") != F.col("end.fp")) & _close("fp", "end.fp", max_distance))
         .select(F.col("node").alias("a"), F.col("end.node").alias("b"))
     )
-    ties = contracted(stars)
+    ties = contracted(stored_links(stars))
     hangs_on = ties.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
     grouped = prints.join(hangs_on, "node", "left").select(
         "node", "fp", F.coalesce("group", "node").alias("group")
