@@ -12,6 +12,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ CODE_BYTES = 6
 COMMON = 1000
 SAMPLE_TEXTS = 2000
 
-STRETCHES = "symbol long, doc_id long, version int, start int, codes binary"
+STRETCHES = "symbol long, doc_id long, version int, start int, codes binary, windows long"
 REPEATS = "doc_id long, version int, start int, windows long"
 
 
@@ -52,7 +53,9 @@ def filed_windows(texts: DataFrame, window: int, common: list[int]) -> DataFrame
 
     A stretch holds the hashes of consecutive windows, the first of which starts at word
     ``start``; they contain the same occurrence of the symbol, so there are at most ``window``.
-    Windows with a symbol in ``common`` are each filed under their own hash instead.
+    Windows with a symbol in ``common`` are each filed under their own hash instead. Of windows
+    that repeat among the texts read together, one copy is filed; all are also told at once,
+    as bits of ``windows`` in rows without hashes.
     """
 
     often = np.array(common, dtype=np.int64).view(np.uint64)
@@ -71,23 +74,42 @@ def filed_windows(texts: DataFrame, window: int, common: list[int]) -> DataFrame
         owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         whole = owner[: len(codes)] == owner[window - 1 :]
         at = np.flatnonzero(whole)
-        codes, names, places, owner = codes[at], names[at], places[at], owner[at]
-        new = np.ones(len(at), dtype=bool)
-        for part in (names, places, owner):
-            new[1:] &= part[1:] == part[:-1]
-        new[1:] = ~new[1:]
+        begins = np.cumsum(sizes) - sizes
+        again, copies = _repeats(codes[at])
+        told = at[again]
+        filed = np.delete(at, copies)
+
+        names, places, owners = names[filed], places[filed], owner[filed]
+        new = np.ones(len(filed), dtype=bool)
+        new[1:] = filed[1:] != filed[:-1] + 1
+        for part in (names, places, owners):
+            new[1:] |= part[1:] != part[:-1]
         first = np.flatnonzero(new)
-        owner = owner[first]
-        offsets = np.append(first, len(at)).astype(np.int32) * CODE_BYTES
-        data = np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES])
+        offsets = np.append(first, len(filed)) * CODE_BYTES
+        data = np.ascontiguousarray(codes[filed].view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES])
+
+        # Told windows in blocks of 64, each with its document's first word as block 0.
+        place = told - begins[owner[told]]
+        block = place // 64
+        fresh = np.ones(len(told), dtype=bool)
+        fresh[1:] = (block[1:] != block[:-1]) | (owner[told][1:] != owner[told][:-1])
+        lead = np.flatnonzero(fresh)
+        bits = np.uint64(1) << (place % 64).astype(np.uint64)
+        windows = np.bitwise_or.reduceat(bits, lead) if len(lead) else bits
+
+        owners = np.concatenate([owners[first], owner[told][lead]])
+        starts = np.concatenate([filed[first] - begins[owners[: len(first)]], block[lead] * 64])
+        symbols = np.concatenate([names[first], mix(told[lead].astype(np.uint64))])
+        offsets = np.concatenate([offsets, np.full(len(lead), offsets[-1])]).astype(np.int32)
         columns = {
-            "symbol": pa.array(names[first].view(np.int64)),
-            "doc_id": pa.array(ids, pa.int64()).take(pa.array(owner)),
-            "version": pa.array(versions, pa.int32()).take(pa.array(owner)),
-            "start": pa.array((at[first] - (np.cumsum(sizes) - sizes)[owner]).astype(np.int32)),
+            "symbol": pa.array(symbols.view(np.int64)),
+            "doc_id": pa.array(ids, pa.int64()).take(pa.array(owners)),
+            "version": pa.array(versions, pa.int32()).take(pa.array(owners)),
+            "start": pa.array(starts.astype(np.int32)),
             "codes": pa.Array.from_buffers(
-                pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+                pa.binary(), len(owners), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
             ),
+            "windows": pa.array(np.concatenate([np.zeros(len(first), np.uint64), windows]).view(np.int64)),
         }
         return pa.RecordBatch.from_pydict(columns)
 
@@ -112,6 +134,17 @@ def filed_windows(texts: DataFrame, window: int, common: list[int]) -> DataFrame
     return texts.select("doc_id", "version", "text").mapInArrow(file, STRETCHES)
 
 
+def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key occurs more than once, and the places of all but its first occurrence."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order[1:]] == keys[order[:-1]]
+    copies = order[1:][same]
+    again = np.zeros(len(keys), dtype=bool)
+    again[copies] = True
+    again[order[:-1][same]] = True
+    return again, copies
+
+
 def repeated_windows(filed: DataFrame) -> DataFrame:
     """``(doc_id, version, start, windows)``: bit ``k`` is set if the window at ``start + k`` repeats.
 
@@ -123,6 +156,11 @@ def repeated_windows(filed: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[str, np.ndarray] | None = None
         for batch in batches:
+            known = pc.not_equal(batch["windows"], 0)
+            yield batch.filter(known).select(["doc_id", "version", "start", "windows"])
+            batch = batch.filter(pc.invert(known))
+            if not batch.num_rows:
+                continue
             rows = _read_stretches(batch)
             if kept is not None and len(kept["symbol"]) and kept["symbol"][0] == rows["symbol"][0]:
                 rows = {name: np.concatenate([kept[name], rows[name]]) for name in rows}
@@ -162,13 +200,8 @@ def _read_stretches(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
 def _compare(windows: dict[str, np.ndarray]) -> tuple[dict[str, pa.Array], dict[str, np.ndarray]]:
     """Repeated windows that were not told yet, and one copy of each window of the last symbol."""
     key = mix(windows["symbol"].view(np.uint64)) ^ windows["code"]
-    order = np.argsort(key, kind="stable")
-    ordered = key[order]
-    same = ordered[1:] == ordered[:-1]
-    again = np.zeros(len(key), dtype=bool)
-    again[order[1:][same]] = True
-    fresh = order[np.append(True, ~same)]
-    again[order[:-1][same]] = True
+    again, copies = _repeats(key)
+    fresh = np.delete(np.arange(len(key)), copies)
 
     last = fresh[windows["symbol"][fresh] == windows["symbol"][-1]]
     kept = {name: values[last] for name, values in windows.items()}
