@@ -8,7 +8,7 @@ compared in full. Cutting into so few segments keeps entries long and rarely sha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterframe.llm.components import components, contracted, stored_links
@@ -19,12 +19,27 @@ from meterframe.session import checkpoint_root
 BITS = 64
 
 
+def segments(max_distance: int) -> list[tuple[int, int]]:
+    """First bit and end of every segment."""
+    count = max(2, max_distance // 2 + 1)
+    bounds = [BITS * k // count for k in range(count + 1)]
+    return list(zip(bounds, bounds[1:]))
+
+
+def first_shared_bit(difference: Column, max_distance: int) -> Column:
+    """The bit of the first entry that two fingerprints share, from the bits they differ in."""
+    found = []
+    for low, high in segments(max_distance):
+        part = F.shiftrightunsigned(difference, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+        place = F.when(part == 0, 0).otherwise(F.bit_count(part - 1))
+        found.append(F.when(F.bit_count(part) <= 1, place + low))
+    return F.coalesce(*found)
+
+
 def wildcard_entries(prints: DataFrame, max_distance: int) -> DataFrame:
     """One row ``(entry, ...)`` per bit of ``fp``: the bit's segment without the bit."""
-    segments = max(2, max_distance // 2 + 1)
-    bounds = [BITS * k // segments for k in range(segments + 1)]
     entries = []
-    for low, high in zip(bounds, bounds[1:]):
+    for low, high in segments(max_distance):
         mask = (1 << (high - low)) - 1
         segment = F.shiftrightunsigned("fp", low).bitwiseAND(F.lit(mask))
         entries += [
@@ -67,9 +82,12 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
         .select("entry", "node", "fp", "group")
     )
     other = apart.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("node", "fp", "group")))
+    # A close pair shares many entries, but is told at the first of them only.
+    shared_bit = first_shared_bit(F.col("fp").bitwiseXOR(F.col("other_fp")), max_distance)
     bridges = (
         apart.join(other, "entry")
         .where((F.col("group") < F.col("other_group")) & _close("fp", "other_fp", max_distance))
+        .where(F.shiftright("entry", 40) == shared_bit)
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
     )
     return ties.union(bridges)
