@@ -52,11 +52,10 @@ class PerfectHash:
         for number, key in enumerate(keys):
             code = xxh3_64_intdigest(key)
             members[code % self.buckets].append((code >> 20, number))
-        fullest_first = sorted(range(self.buckets), key=lambda b: -len(members[b]))
-        alone = [bucket for bucket in fullest_first if len(members[bucket]) == 1]
-        for bucket in fullest_first[: len(fullest_first) - len(alone)]:
-            if members[bucket]:
-                self._place(bucket, members[bucket])
+        alone = [bucket for bucket in range(self.buckets) if len(members[bucket]) == 1]
+        shared = [bucket for bucket in range(self.buckets) if len(members[bucket]) > 1]
+        for bucket in sorted(shared, key=lambda b: -len(members[b])):
+            self._place(bucket, members[bucket])
         free = (slot for slot, number in enumerate(self.slots) if number < 0)
         for bucket, slot in zip(alone, free):
             self.slots[slot] = members[bucket][0][1]
