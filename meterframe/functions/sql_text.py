@@ -20,7 +20,7 @@ def upsert_pattern(table: str = "meter_readings") -> str:
     """Regular expression with groups nmi (quoted form), date, value, value again."""
     return (
         r"^INSERT INTO " + table + r"\(nmi, timestamp, consumption\) VALUES\("
-        r"'((?:[^']|'')*)', '([^']*)', ([^,()]*)\)"
+        r"'([^']*+(?:''[^']*+)*+)', '([^']*)', ([^,()]*)\)"
         r" ON CONFLICT \(nmi, timestamp\) DO UPDATE SET consumption = (.*);\z"
     )
 
@@ -59,8 +59,8 @@ def parse_upsert(line: Column, table: str = "meter_readings") -> dict[str, Colum
     v1 = parse_decimal(F.regexp_extract(line, pat, 3), CONSUMPTION_TYPE, trim=False)
     v2 = parse_decimal(F.regexp_extract(line, pat, 4), CONSUMPTION_TYPE, trim=False)
     # Both values must be the same number, compared before rounding to the table's scale.
-    w1 = parse_decimal(F.regexp_extract(line, pat, 3), "decimal(38,12)", trim=False)
-    w2 = parse_decimal(F.regexp_extract(line, pat, 4), "decimal(38,12)", trim=False)
+    w1 = parse_decimal(F.regexp_extract(line, pat, 3), "decimal(38,24)", trim=False)
+    w2 = parse_decimal(F.regexp_extract(line, pat, 4), "decimal(38,24)", trim=False)
     same_number = F.coalesce(w1 == w2, v1 == v2)
     reason = (
         F.when(~matched, F.lit("bad_statement"))

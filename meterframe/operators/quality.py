@@ -79,14 +79,14 @@ def previous_in_file(df: DataFrame, value: Column, bucket_lines: int = DEFAULT_B
 
 
 def check_date_order(days: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """Records whose date does not follow the previous record of their block, and gaps.
+    """Records whose date does not follow the last real date of their block, and gaps.
 
     Returns ``source_file, line_no, nmi, suffix, interval_date, previous_date,
     reason`` with reason ``out_of_order`` (earlier than the previous date),
     ``repeated_date`` (equal) or ``gap`` (one or more days missing in between).
     """
     prev = previous_in_file(
-        days.where(F.col("block_id").isNotNull()),
+        days.where(F.col("block_id").isNotNull() & F.col("interval_date").isNotNull()),
         F.struct(F.col("block_id"), F.col("interval_date")),
         bucket_lines,
     )

@@ -8,7 +8,7 @@ refused; the caller decides where to write it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterframe.functions.ids import reading_id
@@ -33,6 +33,11 @@ def new_rows(readings: DataFrame) -> DataFrame:
     return table_rows(readings.withColumn("id", reading_id(F.col("nmi"), F.col("timestamp"))))
 
 
+def fits_table(nmi: str) -> Column:
+    """Whether the readings table can hold a meter: 1 to 10 characters."""
+    return F.coalesce(F.length(nmi).between(1, 10), F.lit(False))
+
+
 def conform_readings(parsed: DataFrame) -> DataFrame:
     """Apply the table's rules to parsed reading lines; ``reason`` names the first rule broken.
 

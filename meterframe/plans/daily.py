@@ -34,6 +34,12 @@ def interval_days(spark: SparkSession, tables_dir: str, on_error: str = "drop")
     return read_interval_days(lines, on_error=on_error)
 
 
+def dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interval records with a meter and a real date, whatever their values and length."""
+    days = interval_days(spark, tables_dir, on_error="keep")
+    return days.where("block_id IS NOT NULL AND interval_date IS NOT NULL").drop("problem", "total")
+
+
 def daily_last_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What did each meter consume on each day? The last record per meter-day wins."""
     return daily_last(interval_days(spark, tables_dir, on_error="keep"))
@@ -46,7 +52,7 @@ def daily_sum_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sum_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sums of the first 48 value fields of each record, whatever its interval length."""
-    days = interval_days(spark, tables_dir)
+    days = dated_records(spark, tables_dir)
     return daily_sum(record_totals_fixed(days).where("total is not null"))
 
 
@@ -60,8 +66,9 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filtered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Channel header and interval record lines of every file, as read."""
-    return filter_records(lines(spark, tables_dir)).select("source_file", "line_no", "value")
+    """Channel header and interval record lines of every file; copies of a line count once."""
+    kept = filter_records(lines(spark, tables_dir)).dropDuplicates(["source_file", "line_no"])
+    return kept.select("source_file", "line_no", "value")
 
 
 def channel_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +94,7 @@ def record_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_totals_first_48(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable record with the total of its first 48 value fields."""
-    return record_totals_fixed(interval_days(spark, tables_dir)).select(
+    return record_totals_fixed(dated_records(spark, tables_dir)).select(
         "file", "pos", "nmi", "interval_date", "total"
     )
 

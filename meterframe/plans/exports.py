@@ -71,7 +71,7 @@ def sharded_export(spark: SparkSession, tables_dir: str, shards: int = 8) -> Dat
 def fixed_width_daily_sum(spark: SparkSession, tables_dir: str, width: int = 48) -> DataFrame:
     """Records flattened to text, read back, and summed per meter-day over their first 48 values."""
     out = work_dir(spark, "flat-records")
-    write_flat_records(daily.interval_days(spark, tables_dir), out)
+    write_flat_records(daily.dated_records(spark, tables_dir), out)
     flat = scan_flat_csv(spark, out)
     totals = flat.select(
         "nmi", "interval_date",

@@ -53,11 +53,19 @@ def apply_upsert_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_upsert_scripts_report(spark, tables_dir)[0]
 
 
-def upsert_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings table after upserting the daily readings computed from the interval data files."""
+def upsert_daily_readings_report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The readings table after the upsert, and the daily readings whose meter it can't hold."""
     from meterframe.plans.daily import daily_last_readings
 
-    return tables.merge_readings(read_table(spark, tables_dir, READINGS_TABLE), daily_last_readings(spark, tables_dir))
+    updates = daily_last_readings(spark, tables_dir)
+    fits = tables.fits_table("nmi")
+    merged = tables.merge_readings(read_table(spark, tables_dir, READINGS_TABLE), updates.where(fits))
+    return merged, updates.where(~fits)
+
+
+def upsert_daily_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table after upserting the daily readings computed from the interval data files."""
+    return upsert_daily_readings_report(spark, tables_dir)[0]
 
 
 def landing_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Records whose date does not follow the previous record of their block.
+-- Records whose date does not follow the last real date of their block.
 WITH dated AS (
     SELECT source_file, line_no, file, pos, block_id, nmi, suffix,
         CASE WHEN regexp_full_match(string_split(record, ',')[2], '[0-9]{8}')
@@ -6,6 +6,7 @@ WITH dated AS (
     FROM record_lines WHERE block_id IS NOT NULL
 ), paired AS (
     SELECT *, lag(interval_date) OVER (PARTITION BY file, block_id ORDER BY pos) AS previous_date FROM dated
+    WHERE interval_date IS NOT NULL
 )
 SELECT source_file, line_no, nmi, suffix, interval_date, previous_date,
     CASE WHEN interval_date - previous_date < 0 THEN 'out_of_order'

@@ -1,7 +1,7 @@
 -- The readings table after upserting the last-record-wins daily readings of the
 -- interval data files; new keys get the name-based id of their key.
 WITH daily AS (
-    SELECT nmi, "timestamp", consumption FROM daily_last_readings
+    SELECT nmi, "timestamp", consumption FROM daily_last_readings WHERE length(nmi) BETWEEN 1 AND 10
 ), merged AS (
     SELECT t.id, coalesce(t.nmi, u.nmi) AS nmi, coalesce(t."timestamp", u."timestamp") AS "timestamp",
         coalesce(u.consumption, t.consumption) AS consumption

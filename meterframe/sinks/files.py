@@ -92,7 +92,7 @@ def write_sharded(readings: DataFrame, path: str, shards: int, fmt: str = "csv",
 def flatten_records(days: DataFrame) -> DataFrame:
     """Each raw ``300`` record prefixed with its meter and interval length, as one ``value``."""
     return days.select(
-        F.concat_ws(",", F.col("nmi"), F.col("interval_length").cast("string"), F.col("raw")).alias("value")
+        F.concat_ws(",", "nmi", F.coalesce(F.col("interval_length").cast("string"), F.lit("")), "raw").alias("value")
     )
 
 

@@ -29,6 +29,9 @@ from meterframe.functions.numbers import parse_number_field
 from meterframe.functions.text import fields, record_type
 from meterframe.operators.headers import DEFAULT_BUCKET_LINES, attach_headers, header_struct
 
+# Start and length of year, month, day, hour, minute and second in ``yyyyMMddHHmmss``.
+TIME_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
+
 ON_ERROR_MODES = ("fail", "drop", "keep")
 
 
@@ -69,6 +72,13 @@ def parse_interval_values(record: Column, n: Column) -> dict[str, Column]:
     }
 
 
+def wall_time(text: Column) -> Column:
+    """A ``yyyyMMddHHmmss`` time as it stands, in no time zone; null when it is no real time."""
+    digits = F.when(text.rlike(r"^[0-9]{14}\z"), text)
+    parts = [F.substring(digits, at, size).cast("int") for at, size in TIME_PARTS]
+    return F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(8,6)"))
+
+
 def record_total_from_text(record: Column, n: Column) -> Column:
     """Exact sum of the first ``n`` value fields; null when one is not a number.
 
@@ -119,7 +129,7 @@ def read_interval_days(lines: DataFrame, on_error: str = "fail",
         p["values"].alias("values"),
         p["trailer"].alias("trailer"),
         p["n_fields"].alias("n_fields"),
-        F.try_to_timestamp(F.get(p["trailer"], 3), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz").alias("update_time"),
+        wall_time(F.get(p["trailer"], 3)).alias("update_time"),
         record_total_from_text(F.col("record"), n).alias("total"),
         F.col("record").alias("raw"),
         F.col("header").isNull().alias("_no_header"),

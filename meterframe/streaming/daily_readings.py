@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterframe.operators.consumption import record_totals
 from meterframe.operators.headers import DEFAULT_BUCKET_LINES
+from meterframe.operators.tables import fits_table
 from meterframe.sources.lines import lines_from_table, number_split_lines, with_positions
 from meterframe.sources.nem12 import read_interval_days
 from meterframe.streaming.readings_store import ReadingsStore, latest_per_key
@@ -41,7 +42,8 @@ class DailyReadingsUpdater:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = read_interval_days(self._lines(batch), on_error="keep", bucket_lines=self.bucket_lines)
-        days = days.persist()
+        refused = F.when(F.col("problem").isNull() & ~fits_table("nmi"), F.lit("bad_nmi"))
+        days = days.withColumn("problem", F.coalesce("problem", refused)).persist()
         try:
             days.where(F.col("problem").isNotNull()).select(
                 "source_file", "line_no", "nmi", "interval_date", "problem"
