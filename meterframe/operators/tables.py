@@ -125,11 +125,7 @@ def _first_failures(parsed: DataFrame, table: DataFrame) -> DataFrame:
         good.join(table.select(*KEY), KEY, "left_semi")
         .select("file_name", "line_no", F.lit("existing_key").alias("reason"))
     )
-    faults = line_faults.unionByName(repeats).unionByName(existing)
-    return faults.groupBy("file_name").agg(
-        F.min("line_no").alias("line_no"),
-        F.min_by("reason", F.struct("line_no", "reason")).alias("reason"),
-    )
+    return _first_per_file(line_faults.unionByName(repeats).unionByName(existing))
 
 
 def first_come_files(pairs: DataFrame) -> DataFrame:
@@ -201,19 +197,21 @@ def append_readings(table: DataFrame, deliveries: DataFrame) -> tuple[DataFrame,
     refused = materialize(_first_failures(parsed, table))
     candidates = parsed.join(refused.select("file_name"), "file_name", "left_anti")
     outcome = first_come_files(candidates.select("file_name", *KEY).distinct())
-    loaded_files = outcome.where("loads").select("file_name")
-    blocked_files = outcome.where(~F.col("loads")).select("file_name")
-    loaded_keys = candidates.join(loaded_files, "file_name", "left_semi").select(
-        F.col("file_name").alias("loaded_by"), *KEY
-    )
-    blocked = (
-        candidates.join(blocked_files, "file_name", "left_semi")
-        .join(loaded_keys, KEY)
+    loaded = materialize(candidates.join(outcome.where("loads"), "file_name", "left_semi"))
+    # A file refused for another fault may hit an earlier file's key on a line before it.
+    taken = (
+        parsed.where(F.col("reason").isNull())
+        .join(loaded.select(F.col("file_name").alias("loaded_by"), *KEY), KEY)
         .where(F.col("loaded_by") < F.col("file_name"))
-        .groupBy("file_name")
-        .agg(F.min("line_no").alias("line_no"))
         .select("file_name", "line_no", F.lit("loaded_by_earlier_file").alias("reason"))
     )
-    loaded = candidates.join(loaded_files, "file_name", "left_semi").select(*KEY, "consumption")
-    after = table.unionByName(new_rows(loaded))
-    return after, refused.unionByName(blocked)
+    after = table.unionByName(new_rows(loaded.select(*KEY, "consumption")))
+    return after, _first_per_file(refused.unionByName(taken))
+
+
+def _first_per_file(faults: DataFrame) -> DataFrame:
+    """Each file's first failing line ``(file_name, line_no, reason)``."""
+    return faults.groupBy("file_name").agg(
+        F.min("line_no").alias("line_no"),
+        F.min_by("reason", F.struct("line_no", "reason")).alias("reason"),
+    )

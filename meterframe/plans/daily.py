@@ -117,9 +117,8 @@ def date_order_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Meter-days read versus readings produced by the last-record-wins daily job."""
-    days = interval_days(spark, tables_dir)
-    return reconcile_load(days, daily_last(record_totals(days)))
+    """Meter-days of the interval data files versus the rows of the readings table."""
+    return reconcile_load(interval_days(spark, tables_dir), read_table(spark, tables_dir, "meter_readings"))
 
 
 def half_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,63 +40,63 @@ def stream_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_apply_deliveries(spark: SparkSession, source: str, initial_table: DataFrame,
-                         landings: DataFrame | Callable[[], DataFrame], work: str,
-                         file_glob: str | None = None) -> tuple[ReadingsStore, DeliveryApplier]:
+                         landings: Callable[[], DataFrame], line_counts: Callable[[], DataFrame],
+                         work: str, file_glob: str | None = None) -> DeliveryApplier:
     """Run the delivery stream to completion.
 
-    ``landings`` is the landing log, or a function returning it as it stands,
-    which every micro-batch calls so that it sees landings logged meanwhile.
+    ``landings`` and ``line_counts`` return the landing log and the announced line
+    counts as they stand; every micro-batch calls them, so it sees what was logged meanwhile.
     """
     store = ReadingsStore(spark, f"{work}/table", f"{work}/staging")
     store.create(initial_table, VERSION_TYPE)
-    current = landings if callable(landings) else (lambda: landings)
-    applier = DeliveryApplier(store, current, f"{work}/reports")
+    applier = DeliveryApplier(store, landings, line_counts, f"{work}/reports")
     q = start_apply_deliveries(delivery_stream(spark, source, file_glob), applier, f"{work}/checkpoint")
     q.awaitTermination()
-    applier.finish()
-    return store, applier
+    return applier
 
 
 def stream_apply_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings table after applying the delivered upsert scripts as they land."""
     configure(spark)
-    store, _ = run_apply_deliveries(
+    return run_apply_deliveries(
         spark,
         tables_dir,
         read_table(spark, tables_dir, "meter_readings"),
         lambda: read_table(spark, tables_dir, "landed_files"),
+        lambda: read_table(spark, tables_dir, "file_manifests"),
         work_dir(spark, "apply-deliveries"),
         "reading_deliveries.parquet",
-    )
-    return store.read()
+    ).table()
 
 
-def run_daily_readings(spark: SparkSession, source: str, initial_table: DataFrame, work: str,
-                       file_glob: str | None = None) -> ReadingsStore:
+def run_daily_readings(spark: SparkSession, source: str, initial_table: DataFrame,
+                       line_counts: Callable[[], DataFrame], work: str,
+                       file_glob: str | None = None) -> DailyReadingsUpdater:
+    """Run the stream of interval data lines to completion."""
     store = ReadingsStore(spark, f"{work}/table", f"{work}/staging")
     store.create(initial_table, DAILY_VERSION_TYPE)
-    updater = DailyReadingsUpdater(store, f"{work}/reports")
+    updater = DailyReadingsUpdater(store, f"{work}/reports", line_counts)
     q = start_daily_readings(delivery_stream(spark, source, file_glob), updater, f"{work}/checkpoint")
     q.awaitTermination()
-    return store
+    return updater
 
 
 def stream_daily_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings table kept current from interval data files as they arrive."""
     configure(spark)
-    store = run_daily_readings(
+    return run_daily_readings(
         spark, tables_dir, read_table(spark, tables_dir, "meter_readings"),
+        lambda: read_table(spark, tables_dir, "file_manifests"),
         work_dir(spark, "daily-readings"), "nem12_lines.parquet",
-    )
-    return store.read()
+    ).table()
 
 
 def run_daily_readings_from_text(spark: SparkSession, folder: str, initial_table: DataFrame, work: str,
-                                 max_files_per_trigger: int | None = None) -> ReadingsStore:
+                                 max_files_per_trigger: int | None = None) -> DailyReadingsUpdater:
     """Keep the readings table current from interval data text files landing in ``folder``."""
     store = ReadingsStore(spark, f"{work}/table", f"{work}/staging")
     store.create(initial_table, DAILY_VERSION_TYPE)
-    updater = DailyReadingsUpdater(store, f"{work}/reports", text_files=True)
+    updater = DailyReadingsUpdater(store, f"{work}/reports")
     q = start_daily_readings(text_line_stream(spark, folder, max_files_per_trigger), updater, f"{work}/checkpoint")
     q.awaitTermination()
-    return store
+    return updater

@@ -38,6 +38,12 @@ def piece_number(source_file: Column) -> Column:
     return F.when(piece != "", piece.cast("long")).otherwise(F.lit(0)).cast("long")
 
 
+def piece_count(source_file: Column) -> Column:
+    """The number of pieces that the file was cut into, 1 for a file that was not cut."""
+    count = F.regexp_extract(source_file, PIECE_PATTERN, 3)
+    return F.when(count != "", count.cast("long")).otherwise(F.lit(1)).cast("long")
+
+
 def with_positions(df: DataFrame, stitch_pieces: bool = True) -> DataFrame:
     """Add ``file``, ``pos`` and the cleaned ``value`` to rows of source_file, line_no, line."""
     if stitch_pieces:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("nem12_lines", "landed_files", "meter_readings", "reading_deliveries")
+TABLES = ("nem12_lines", "landed_files", "meter_readings", "reading_deliveries", "file_manifests")
 
 
 def duck(tables_dir: str, views: dict[str, str] | None = None) -> duckdb.DuckDBPyConnection:

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from meterframe.operators.landing import landing_dedup
+from meterframe.operators.quality import reconcile_load
 from meterframe.operators.tables import append_readings, first_come_files, merge_readings
 
 TABLE = "id string, nmi string, timestamp timestamp_ntz, consumption decimal(28,6)"
@@ -41,6 +42,7 @@ def test_append_is_all_or_nothing_per_file(spark):
         ("d/4.csv", 1, "N4,20250101,4"), ("d/4.csv", 2, "N4,20250101,4"),
         ("d/5.csv", 1, "N5,20250101,1e1"), ("d/5.csv", 2, "N6,20250101,x"),
         ("d/6.csv", 1, " N6,20250101, 6 "),
+        ("d/7.csv", 1, "N2,20250101,7"), ("d/7.csv", 2, "N7,20250101"),
     ], LINES)
     after, refused = append_readings(existing, deliveries)
     got = as_dict(after)
@@ -52,9 +54,19 @@ def test_append_is_all_or_nothing_per_file(spark):
     assert reasons == {
         "d/2.csv": (2, "existing_key"), "d/3.csv": (1, "loaded_by_earlier_file"),
         "d/4.csv": (2, "repeated_key"), "d/5.csv": (2, "bad_consumption"),
+        "d/7.csv": (1, "loaded_by_earlier_file"),
     }
 
 
+def test_reconciliation_counts_missing_and_unexpected_readings(spark):
+    days = spark.createDataFrame(
+        [("N1", dt.date(2025, 1, 1)), ("N1", dt.date(2025, 1, 1)), ("N1", dt.date(2025, 1, 2))],
+        "nmi string, interval_date date",
+    )
+    loaded = table(spark, [("a", "N1", "20250101", "1"), ("b", "N2", "20250101", "1"), ("c", "N3", "20250101", "1")])
+    assert tuple(reconcile_load(days, loaded).first()) == (2, 3, 1, 2)
+
+
 def test_merge_is_idempotent_and_keeps_ids(spark):
     existing = table(spark, [("id-1", "N1", "20250101", "1"), ("id-2", "N2", "20250101", "2")])
     updates = spark.createDataFrame(

@@ -1,8 +1,14 @@
+import datetime as dt
+import glob
 import os
+from decimal import Decimal
+
+import pytest
 
 from meterframe.plans import streams
 from meterframe.plans.catalog import read_table
 from meterframe.plans.sql_files import read_sql
+from meterframe.streaming.readings_store import ReadingsStore
 from tests.oracle import assert_same, duck
 
 
@@ -48,43 +54,147 @@ def test_apply_deliveries_restart(spark, sf001, tmp_folder):
     os.makedirs(source)
     work = f"{tmp_folder}/work"
     table = read_table(spark, sf001, "meter_readings")
-    landings = read_table(spark, sf001, "landed_files")
+    logs = [lambda name=name: read_table(spark, sf001, name) for name in ("landed_files", "file_manifests")]
     for i, part in enumerate(parts):
         for f in os.listdir(part):
             if f.endswith(".parquet"):
                 os.link(f"{part}/{f}", f"{source}/p{i}-{f}")
-        store, _ = streams.run_apply_deliveries(spark, source, table, landings, work)
+        applier = streams.run_apply_deliveries(spark, source, table, *logs, work)
     con = duck(sf001, {"applied_upserts": read_sql("applied_upserts")})
-    assert_same(store.read(), con, read_sql("readings_after_landed_upserts"))
+    assert_same(applier.table(), con, read_sql("readings_after_landed_upserts"))
 
 
-def test_delivery_stream_reports_failures_and_applies_unlanded_files_last(spark, tmp_folder):
-    import datetime as dt
-    from decimal import Decimal
+def _upsert(nmi, day, c):
+    return (f"INSERT INTO meter_readings(nmi, timestamp, consumption) VALUES('{nmi}', '{day}', {c}) "
+            f"ON CONFLICT (nmi, timestamp) DO UPDATE SET consumption = {c};")
+
+
+def _land(spark, source, rows):
+    """Add made-up lines to the folder that a stream reads."""
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").coalesce(1).write.mode(
+        "append"
+    ).parquet(source)
+
+
+def _landings(spark, *files):
+    rows = [(n, f, dt.datetime(2025, 1, 1 + n, tzinfo=dt.timezone.utc), "S", 1) for n, f in enumerate(files)]
+    return spark.createDataFrame(
+        rows, "landing_id long, file_name string, landed_at timestamp, sender string, attempt int"
+    )
+
 
+def _counts(spark, **lines):
+    rows = [(name.replace("_", ".", 1), n) for name, n in lines.items()]
+    return spark.createDataFrame(rows, "file_name string, line_count long")
+
+
+def _empty_table(spark):
+    return spark.createDataFrame([], "id string, nmi string, timestamp timestamp_ntz, consumption decimal(28,6)")
+
+
+def _values(table):
+    return {(r["nmi"], r["timestamp"].strftime("%Y%m%d")): r["consumption"] for r in table.collect()}
+
+
+def test_delivery_stream_reports_failures_and_applies_unlanded_files_last(spark, tmp_folder):
     # Made-up delivery scripts: "a.sql" has no landing, so it is applied last
     # although its name sorts first; "b.sql" holds one failing line.
-    def stmt(nmi, day, c):
-        return (f"INSERT INTO meter_readings(nmi, timestamp, consumption) VALUES('{nmi}', '{day}', {c}) "
-                f"ON CONFLICT (nmi, timestamp) DO UPDATE SET consumption = {c};")
-
-    lines = spark.createDataFrame(
-        [("a.sql", 1, stmt("N1", "20250101", "1")),
-         ("b.sql", 1, stmt("N1", "20250101", "2")),
-         ("b.sql", 2, "-- comment"),
-         ("b.sql", 3, stmt("N2", "20250132", "3")),
-         ("c.csv", 1, "N3,20250101,3")],
-        "file_name string, line_no long, line string",
-    )
     source = f"{tmp_folder}/source"
-    lines.coalesce(1).write.parquet(source)
-    landings = spark.createDataFrame(
-        [(1, "b.sql", dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc), "S", 1)],
-        "landing_id long, file_name string, landed_at timestamp, sender string, attempt int",
+    _land(spark, source, [
+        ("a.sql", 1, _upsert("N1", "20250101", "1")),
+        ("b.sql", 1, _upsert("N1", "20250101", "2")),
+        ("b.sql", 2, "-- comment"),
+        ("b.sql", 3, _upsert("N2", "20250132", "3")),
+        ("c.csv", 1, "N3,20250101,3"),
+    ])
+    applier = streams.run_apply_deliveries(
+        spark, source, _empty_table(spark), lambda: _landings(spark, "b.sql"),
+        lambda: _counts(spark, b_sql=3), f"{tmp_folder}/work",
     )
-    table = spark.createDataFrame([], "id string, nmi string, timestamp timestamp_ntz, consumption decimal(28,6)")
-    store, applier = streams.run_apply_deliveries(spark, source, table, landings, f"{tmp_folder}/work")
-    got = {(r["nmi"], r["timestamp"].strftime("%Y%m%d")): r["consumption"] for r in store.read().collect()}
-    assert got == {("N1", "20250101"): Decimal(1)}
+    assert _values(applier.table()) == {("N1", "20250101"): Decimal(1)}
     failures = [(r["file_name"], r["line_no"], r["reason"]) for r in applier.failures().collect()]
     assert failures == [("b.sql", 3, "bad_timestamp")]
+
+
+def test_delivery_stream_goes_on_after_late_lines_and_late_landings(spark, tmp_folder):
+    # Made-up scripts: "a.sql" comes in halves; "b.sql" lands in the log only after the
+    # first run, before "c.sql"; "d.sql" never gets its second line.
+    source, work = f"{tmp_folder}/source", f"{tmp_folder}/work"
+
+    def counts():
+        return _counts(spark, a_sql=2, b_sql=1, c_sql=1, d_sql=2)
+
+    _land(spark, source, [
+        ("a.sql", 2, _upsert("N1", "20250101", "1")),
+        ("b.sql", 1, _upsert("N2", "20250101", "2")),
+        ("d.sql", 1, _upsert("N4", "20250101", "9")),
+    ])
+    first = streams.run_apply_deliveries(
+        spark, source, _empty_table(spark), lambda: _landings(spark, "a.sql", "d.sql"), counts, work
+    )
+    assert _values(first.table()) == {("N2", "20250101"): Decimal(2)}
+    assert {r["file_name"] for r in first.never_whole().collect()} == {"a.sql", "c.sql", "d.sql"}
+    _land(spark, source, [
+        ("a.sql", 1, _upsert("N3", "20250101", "3")),
+        ("c.sql", 1, _upsert("N2", "20250101", "4")),
+    ])
+    second = streams.run_apply_deliveries(
+        spark, source, _empty_table(spark), lambda: _landings(spark, "a.sql", "b.sql", "c.sql", "d.sql"), counts, work
+    )
+    assert _values(second.table()) == {
+        ("N1", "20250101"): Decimal(1), ("N2", "20250101"): Decimal(4), ("N3", "20250101"): Decimal(3)
+    }
+    assert [r["file_name"] for r in second.never_whole().collect()] == ["d.sql"]
+
+
+def test_records_find_their_header_in_an_earlier_batch(spark, tmp_folder):
+    # A made-up interval data file whose header and records come in different batches.
+    def record(day, value):
+        return f"300,{day}," + ",".join([value] * 48) + ",A,,,20250105000000,"
+
+    lines = [
+        ("f.csv", 1, "100,NEM12,202501010000,AAA,BBB"),
+        ("f.csv", 2, "200,NMI0000001,E1,1,E1,N1,M1,KWH,30,"),
+        ("f.csv", 3, record("20250101", "1")),
+        ("f.csv", 4, record("20250102", "2")),
+        ("f.csv", 5, "900"),
+    ]
+    want = {("NMI0000001", "20250101"): Decimal(48), ("NMI0000001", "20250102"): Decimal(96)}
+    for name, steps in {"forth": (lines[:3], lines[3:]), "back": (lines[3:], lines[:3]), "once": (lines,)}.items():
+        for step in steps:
+            _land(spark, f"{tmp_folder}/{name}", step)
+            updater = streams.run_daily_readings(
+                spark, f"{tmp_folder}/{name}", _empty_table(spark), lambda: _counts(spark, f_csv=5),
+                f"{tmp_folder}/work-{name}",
+            )
+        assert _values(updater.store.read()) == want
+        assert updater.rejects().count() == 0
+
+
+def test_interrupted_swap_is_finished_before_the_next_merge(spark, tmp_folder, monkeypatch):
+    def update(nmi, day, value, version):
+        return spark.createDataFrame(
+            [(nmi, dt.datetime(2025, 1, day), Decimal(value), version)],
+            "nmi string, timestamp timestamp_ntz, consumption decimal(28,6), version long",
+        )
+
+    store = ReadingsStore(spark, f"{tmp_folder}/table", f"{tmp_folder}/staging")
+    store.create(_empty_table(spark), "bigint")
+    store.apply(update("N1", 1, 1, 1))
+    before = {r["nmi"]: r["id"] for r in store.read().collect()}
+
+    def crash(stage):
+        # As if the day's old files were deleted and the new ones not yet in place.
+        for f in glob.glob(f"{tmp_folder}/table/day=2025-01-01/*"):
+            os.remove(f)
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_swap_in", crash)
+        with pytest.raises(RuntimeError):
+            store.apply(update("N2", 1, 2, 2))
+    again = ReadingsStore(spark, f"{tmp_folder}/table", f"{tmp_folder}/staging")
+    again.create(_empty_table(spark), "bigint")
+    again.apply(update("N2", 1, 2, 2))
+    assert _values(again.read()) == {("N1", "20250101"): Decimal(1), ("N2", "20250101"): Decimal(2)}
+    assert {r["nmi"]: r["id"] for r in again.read().collect()}["N1"] == before["N1"]
