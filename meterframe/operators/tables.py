@@ -44,6 +44,7 @@ def conform_readings(parsed: DataFrame) -> DataFrame:
     Besides the per-line rules, a key given by more than one otherwise valid line
     (in any file) is ``duplicate_key`` on every such line. The keys are counted
     with a map-side partial aggregation, and only repeated keys are joined back.
+    Lines that pass get the id their row would have in the table.
     """
     valid = parsed.where(F.col("reason").isNull())
     repeated = (
@@ -54,7 +55,10 @@ def conform_readings(parsed: DataFrame) -> DataFrame:
     )
     out = parsed.join(repeated, KEY, "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("repeated"), F.lit("duplicate_key")))
-    return out.select("file_name", "line_no", "nmi", "timestamp", "consumption", reason.alias("reason"))
+    row_id = F.when(reason.isNull(), reading_id(F.col("nmi"), F.col("timestamp")))
+    return out.select(
+        "file_name", "line_no", row_id.alias("id"), "nmi", "timestamp", "consumption", reason.alias("reason")
+    )
 
 
 def conform_delivered_csv(deliveries: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 -- Delivered CSV reading lines checked against the readings table's rules: the
 -- first rule each line breaks, or duplicate_key when another otherwise valid line
--- (in any file) gives the same meter and day.
+-- (in any file) gives the same meter and day. Passing lines get the name-based id of their key.
 WITH lines AS (
     SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line
     FROM reading_deliveries WHERE suffix(file_name, '.csv')
@@ -22,8 +22,15 @@ WITH lines AS (
         WHEN ts IS NULL THEN 'bad_timestamp'
         WHEN c IS NULL THEN 'bad_consumption' END AS rule
     FROM typed
+), reasoned AS (
+    SELECT *, coalesce(rule, CASE WHEN count(*) FILTER (WHERE rule IS NULL) OVER (PARTITION BY nmi, ts) > 1
+                                  THEN 'duplicate_key' END) AS reason,
+        md5('meter_readings|' || nmi || '|' || strftime(ts, '%Y%m%d')) AS h
+    FROM judged
 )
-SELECT file_name, line_no, nmi, ts AS "timestamp", c AS consumption,
-    coalesce(rule, CASE WHEN count(*) FILTER (WHERE rule IS NULL) OVER (PARTITION BY nmi, ts) > 1
-                        THEN 'duplicate_key' END) AS reason
-FROM judged
+SELECT file_name, line_no,
+    CASE WHEN reason IS NULL THEN substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-3' || substr(h, 14, 3) || '-'
+        || substr('89ab89ab89ab89ab', instr('0123456789abcdef', substr(h, 17, 1)), 1) || substr(h, 18, 3)
+        || '-' || substr(h, 21, 12) END AS id,
+    nmi, ts AS "timestamp", c AS consumption, reason
+FROM reasoned

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from meterframe.operators.landing import landing_dedup
 from meterframe.operators.quality import reconcile_load
-from meterframe.operators.tables import append_readings, first_come_files, merge_readings
+from meterframe.operators.tables import append_readings, conform_delivered_csv, first_come_files, merge_readings
 
 TABLE = "id string, nmi string, timestamp timestamp_ntz, consumption decimal(28,6)"
 LINES = "file_name string, line_no long, line string"
@@ -67,6 +67,19 @@ def test_reconciliation_counts_missing_and_unexpected_readings(spark):
     assert tuple(reconcile_load(days, loaded).first()) == (2, 3, 1, 2)
 
 
+def test_conform_names_the_first_rule_broken_and_gives_passing_lines_an_id(spark):
+    deliveries = spark.createDataFrame([
+        ("a.csv", 1, "N1,20250101,1.0000005"), ("a.csv", 2, "N2,20250101,1"), ("b.csv", 1, "N2,20250101,x"),
+        ("b.csv", 2, "N2,20250101,2"), ("b.csv", 3, "N3,20250230,2"), ("b.csv", 4, ",20250101,2"),
+    ], LINES)
+    rows = conform_delivered_csv(deliveries).orderBy("file_name", "line_no").collect()
+    assert [r["reason"] for r in rows] == [
+        None, "duplicate_key", "bad_consumption", "duplicate_key", "bad_timestamp", "bad_nmi"
+    ]
+    assert rows[0]["consumption"] == Decimal("1.000001")
+    assert len(rows[0]["id"]) == 36 and all(r["id"] is None for r in rows[1:])
+
+
 def test_merge_is_idempotent_and_keeps_ids(spark):
     existing = table(spark, [("id-1", "N1", "20250101", "1"), ("id-2", "N2", "20250101", "2")])
     updates = spark.createDataFrame(
