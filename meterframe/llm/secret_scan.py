@@ -22,6 +22,8 @@ from meterframe.plans.catalog import read_table
 from meterframe.session import checkpoint_root
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-=.]{16,}")
+# A name and the value assigned to it are told apart; trailing signs only pad a value.
+ASSIGNED_PART = re.compile(r"[^=]+(?:=+$)?")
 UNLIKE_WORDS = re.compile(r"[0-9]|[a-z][A-Z]")
 BEFORE, AFTER = 48, 16
 
@@ -45,9 +47,10 @@ FINDINGS = "doc_id long, path string, start long, value string, before string, a
 def candidates(text: str | None) -> Iterator[tuple[int, str, str, str]]:
     """``(start, value, before, after)`` of every string that may be a credential."""
     for match in CANDIDATE.finditer(text or ""):
-        if UNLIKE_WORDS.search(match[0]):
-            start, end = match.span()
-            yield start, match[0], text[max(0, start - BEFORE) : start], text[end : end + AFTER]
+        for part in ASSIGNED_PART.finditer(match[0]):
+            if UNLIKE_WORDS.search(part[0]):
+                start, end = match.start() + part.start(), match.start() + part.end()
+                yield start, part[0], text[max(0, start - BEFORE) : start], text[end : end + AFTER]
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
