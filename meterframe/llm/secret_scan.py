@@ -1,8 +1,9 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Long unbroken strings with digits or inner capitals are candidates. Most are numbers, names,
-paths or digests. A forest trained on labelled findings tells them apart by length, character
-transitions, dictionary coverage, the document's path and the words beside them.
+Values assigned to a credential's name, passwords in URLs, and long unbroken strings with digits
+or inner capitals are candidates. Many are words, numbers, names, paths or digests. A forest
+trained on labelled findings tells them apart by length, character transitions, dictionary
+coverage, the document's path and the words beside them.
 """
 
 from __future__ import annotations
@@ -28,10 +29,22 @@ UNLIKE_WORDS = re.compile(r"[0-9]|[a-z][A-Z]")
 BEFORE, AFTER = 48, 16
 
 # A value assigned to a name like these is labelled a credential where no review is at hand.
-ASSIGNED_CREDENTIAL = (
-    r"(?i)(token|secret|passwo?r?d|passphrase|credential|api[_-]?key|access[_-]?key|private[_-]?key)"
-    r"\w*[\"']?\s*[:=]+\s*[\"']?$"
+ASSIGNMENT = (
+    r"(?:token|secret|passwo?r?d|passphrase|credential|api[_-]?key|access[_-]?key|private[_-]?key)"
+    r"\w{0,40}[\"']?\s*[:=]+\s*"
 )
+URL_USER = r"://[^\s:/@]*:"
+ASSIGNED_CREDENTIAL = rf"(?i){ASSIGNMENT}[\"']?$|{URL_USER}$"
+CREDENTIAL_BEFORE = re.compile(ASSIGNED_CREDENTIAL)
+# A quoted value goes on to its closing quote. Another one ends at a space, a quote that ends
+# a word, a tag or the next assignment, and isn't an assignment to a credential's name itself.
+CREDENTIAL_VALUE = re.compile(
+    rf"(?i){ASSIGNMENT}(?:([\"'])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+)\1"
+    rf"|[\"']?(?!{ASSIGNMENT})(?P<plain>(?:(?![\"'`](?!\w)|</?\w|[&,;][\"']?\w{{1,40}}[\"']?[:=])\S)+))"
+)
+URL_PASSWORD = re.compile(rf"{URL_USER}([^\s/]+)@")
+URL_QUERY = re.compile(r"[?&][\w.\-]*$")
+CLOSING = ".,;:)]}>"
 PLACEHOLDER = "[secret removed]"
 
 # Labelled findings of either kind that the forest learns from.
@@ -40,17 +53,48 @@ LABELLED_SAMPLE = 3000
 DICTIONARY_TEXTS = 400
 WORD_BUCKETS = 16
 SECRET_FROM = 0.5
+# Length of the short forms of findings that the forest learns from.
+SHORT = 10
 
 FINDINGS = "doc_id long, path string, start long, value string, before string, after string"
 
 
-def candidates(text: str | None) -> Iterator[tuple[int, str, str, str]]:
-    """``(start, value, before, after)`` of every string that may be a credential."""
-    for match in CANDIDATE.finditer(text or ""):
+def candidates(text: str | None) -> list[tuple[int, str, str, str]]:
+    """``(start, value, before, after)`` of every string that may be a credential.
+
+    Strings within a longer value are named too if that has spaces or is a URL with a password.
+    """
+    text = text or ""
+    spans = {match.span(1) for match in URL_PASSWORD.finditer(text)}
+    whole = []
+    match = CREDENTIAL_VALUE.search(text)
+    while match:
+        start, end = match.span(match.lastgroup)
+        value = match[match.lastgroup]
+        if match.lastgroup == "plain":
+            if URL_QUERY.search(text[max(0, match.start() - BEFORE) : match.start()]):
+                value = value.split("&")[0]
+                end = start + len(value)
+            value = value.rstrip(CLOSING)
+        if value.strip():
+            spans.add((start, start + len(value)))
+        spaced = any(map(str.isspace, value))
+        if not spaced:
+            whole.append((start, end))
+        match = CREDENTIAL_VALUE.search(text, start if spaced else end)
+    place = 0
+    for match in CANDIDATE.finditer(text):
         for part in ASSIGNED_PART.finditer(match[0]):
-            if UNLIKE_WORDS.search(part[0]):
-                start, end = match.start() + part.start(), match.start() + part.end()
-                yield start, part[0], text[max(0, start - BEFORE) : start], text[end : end + AFTER]
+            start, end = match.start() + part.start(), match.start() + part.end()
+            while place < len(whole) and whole[place][1] <= start:
+                place += 1
+            within = place < len(whole) and whole[place][0] <= start and end <= whole[place][1]
+            if not within and UNLIKE_WORDS.search(part[0]):
+                spans.add((start, end))
+    return [
+        (start, text[start:end], text[max(0, start - BEFORE) : start], text[end : end + AFTER])
+        for start, end in sorted(spans)
+    ]
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
@@ -96,12 +140,18 @@ class Language:
 
     def surprise(self, value: str) -> float:
         codes = self._codes(value)
+        if len(codes) < 2:
+            return 0.0
         return -float(self.transitions[codes[:-1], codes[1:]].mean())
 
     def coverage(self, value: str) -> float:
         parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)
         return sum(len(part) for part in parts if part.lower() in self.words) / len(value)
 
+    def ordinary(self, value: str) -> bool:
+        """Whether a value has no other words than common ones."""
+        return all(word in self.words for word in re.findall(r"[^\W\d_]{3,}", value.lower()))
+
 
 def figures(language: Language, value: str, before: str, after: str, path: str | None) -> list[float]:
     """What the forest sees of a finding."""
@@ -121,6 +171,7 @@ def figures(language: Language, value: str, before: str, after: str, path: str |
         sum(map(str.isupper, value)) / size,
         sum(not c.isalnum() for c in value) / size,
         float(bool(re.search(r"[:=]\s*[\"']?$", before))),
+        float(bool(CREDENTIAL_BEFORE.search(before))),
         float(before[-1:] in ("'", '"') and after[:1] == before[-1:]),
         path.count("/"),
         float(any(part in path for part in ("test", "example", "sample", "doc", "lock"))),
@@ -131,14 +182,15 @@ def figures(language: Language, value: str, before: str, after: str, path: str |
 class SecretModel:
     """A forest and the language it compares findings with."""
 
-    def __init__(self, findings: list[tuple], labels: list[bool], texts: list[str]):
+    def __init__(self, findings: list[tuple], labels: list[bool], language: Language):
         """``findings`` are ``(value, before, after, path)``."""
-        self.language = Language(texts)
+        self.language = language
         # Each finding is learned a second time without its neighbours, so that a credential
-        # is known by its own look too.
+        # is known by its own look too, and a third time cut short, so that short ones are known.
         bare = [(value, "", "", path) for value, _, _, path in findings]
-        rows = np.array([figures(self.language, *finding) for finding in [*findings, *bare]])
-        self.forest = Forest(rows, np.array([*labels, *labels], dtype=float))
+        short = [(value[:SHORT], *beside) for value, *beside in findings]
+        rows = np.array([figures(language, *finding) for finding in [*findings, *bare, *short]])
+        self.forest = Forest(rows, np.array([*labels] * 3, dtype=float))
 
     def score(self, findings: list[tuple]) -> np.ndarray:
         if not findings:
@@ -146,38 +198,46 @@ class SecretModel:
         return self.forest.predict(np.array([figures(self.language, *f) for f in findings]))
 
 
-def assigned_to_credential(before: Column) -> Column:
-    """Whether the text before a value assigns it to the name of a credential."""
-    return before.rlike(ASSIGNED_CREDENTIAL)
+def assigned_to_credential(before: Column, value: Column) -> Column:
+    """Whether the text before a value assigns it to the name of a credential.
+
+    Null if it does, but the value is bare words, as in a sentence or in code.
+    """
+    bare = ~before.rlike(rf"[\"']$|{URL_USER}$") & ~value.rlike(UNLIKE_WORDS.pattern)
+    assigned = before.rlike(ASSIGNED_CREDENTIAL)
+    return F.when(~(assigned & bare), assigned)
 
 
 def train(findings: DataFrame, docs: DataFrame, text_col: str = "text") -> SecretModel | None:
     """Learn from bounded samples of findings labelled ``is_secret`` and of texts.
 
+    Findings with a null label are taken for credentials unless all their words are common.
     None without findings of both kinds.
     """
     picked = ["value", "before", "after", "path", "is_secret"]
     order = F.xxhash64("value", "before")
     rows = [
         row
-        for kind in (True, False)
-        for row in findings.where(F.col("is_secret") == kind)
+        for kind in (True, False, None)
+        for row in findings.where(F.col("is_secret").eqNullSafe(F.lit(kind)))
         .orderBy(order, *picked[:4])
         .select(*picked)
         .limit(LABELLED_SAMPLE)
         .collect()
     ]
-    if len({row.is_secret for row in rows}) < 2:
+    if {row.is_secret for row in rows} in (set(), {True}, {False}):
         return None
     text = F.substring(F.col(text_col).cast("string"), 1, 20_000).alias("text")
     share = 2 * DICTIONARY_TEXTS / max(1, docs.count())
     drawn = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30))
     texts = docs.where(F.col(text_col).isNotNull() & drawn).select(text).limit(2 * DICTIONARY_TEXTS)
-    return SecretModel(
-        [tuple(row)[:4] for row in rows],
-        [row.is_secret for row in rows],
-        sorted(row.text for row in texts.collect()),
-    )
+    language = Language(sorted(row.text for row in texts.collect()))
+    labels = [
+        not language.ordinary(row.value) if row.is_secret is None else row.is_secret for row in rows
+    ]
+    if len(set(labels)) < 2:
+        return None
+    return SecretModel([tuple(row)[:4] for row in rows], labels, language)
 
 
 def labelled_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
@@ -185,7 +245,7 @@ def labelled_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: s
     checkpoint_root(docs.sparkSession)
     return (
         find_candidates(docs, id_col, text_col, path_col)
-        .withColumn("is_secret", assigned_to_credential(F.col("before")))
+        .withColumn("is_secret", assigned_to_credential(F.col("before"), F.col("value")))
         .checkpoint()
     )
 
@@ -201,13 +261,14 @@ def scan(
 
     ``start`` counts characters. ``reviewed`` holds findings ``(value, before, after, path,
     is_secret)`` to learn from; without it, the candidates' own assignments label them. If
-    all labels are alike, they stand. A null or empty text has no candidates; repeated rows
+    all labels are alike, they stand, and values assigned to a credential's name are secrets. A null or empty text has no candidates; repeated rows
     are scanned each.
     """
     found = labelled_candidates(docs, id_col, text_col, path_col)
-    model = train(found if reviewed is None else reviewed, docs, text_col)
+    known = found if reviewed is None else reviewed.where("is_secret IS NOT NULL")
+    model = train(known, docs, text_col)
     if model is None:
-        score = F.col("is_secret").cast("double")
+        score = F.coalesce("is_secret", F.lit(True)).cast("double")
     else:
 
         @F.arrow_udf("double")
@@ -230,12 +291,15 @@ def redact(
         return docs
 
     def clean(text: str | None, path: str | None) -> str | None:
-        found = list(candidates(text))
+        found = candidates(text)
         scores = model.score([(*finding[1:], path) for finding in found])
-        for (start, value, _, _), score in reversed(list(zip(found, scores))):
+        kept, done = [], 0
+        for (start, value, _, _), score in zip(found, scores):
             if score >= SECRET_FROM:
-                text = text[:start] + PLACEHOLDER + text[start + len(value) :]
-        return text
+                if start >= done:
+                    kept += [text[done:start], PLACEHOLDER]
+                done = max(done, start + len(value))
+        return "".join([*kept, text[done:]]) if kept else text
 
     @F.arrow_udf("string")
     def cleaned(texts: pa.Array, paths: pa.Array) -> pa.Array:
