@@ -212,7 +212,7 @@ def train(findings: DataFrame, docs: DataFrame, text_col: str = "text") -> Secre
     """Learn from bounded samples of findings labelled ``is_secret`` and of texts.
 
     Findings with a null label are taken for credentials unless all their words are common.
-    None without findings of both kinds.
+    None if all have labels and these are alike.
     """
     picked = ["value", "before", "after", "path", "is_secret"]
     order = F.xxhash64("value", "before")
@@ -235,8 +235,6 @@ def train(findings: DataFrame, docs: DataFrame, text_col: str = "text") -> Secre
     labels = [
         not language.ordinary(row.value) if row.is_secret is None else row.is_secret for row in rows
     ]
-    if len(set(labels)) < 2:
-        return None
     return SecretModel([tuple(row)[:4] for row in rows], labels, language)
 
 
@@ -285,17 +283,19 @@ def scan(
 def redact(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
-    """All rows, with the credentials in their texts replaced by a placeholder."""
+    """All rows, with the credentials in their texts, as ``scan`` tells them, replaced by a placeholder."""
     model = train(labelled_candidates(docs, id_col, text_col, path_col), docs, text_col)
-    if model is None:
-        return docs
+
+    def secret(found: list[tuple], path: str | None) -> list[bool]:
+        if model is None:
+            return [bool(CREDENTIAL_BEFORE.search(before)) for _, _, before, _ in found]
+        return [score >= SECRET_FROM for score in model.score([(*f[1:], path) for f in found])]
 
     def clean(text: str | None, path: str | None) -> str | None:
         found = candidates(text)
-        scores = model.score([(*finding[1:], path) for finding in found])
         kept, done = [], 0
-        for (start, value, _, _), score in zip(found, scores):
-            if score >= SECRET_FROM:
+        for (start, value, _, _), gone in zip(found, secret(found, path)):
+            if gone:
                 if start >= done:
                     kept += [text[done:start], PLACEHOLDER]
                 done = max(done, start + len(value))
