@@ -22,12 +22,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
-    Documents without an id can't be named as a group's representative and all stay.
+    Documents without an id come last; among them and among different texts under one id,
+    fingerprint and text decide.
     """
-    found = near_duplicates.near_duplicates(docs, shingle_words=4, max_distance=4)
-    chosen = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    found = near_duplicates.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp", "text_hash")
+    chosen = found.groupBy("component").agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("_chosen_id"), F.col("first.text_hash").alias("_chosen_hash")
+    )
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_text_hash") == F.col("_chosen_hash"))
+    kept = hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return kept.select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -40,19 +40,22 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``(doc_id, fp)`` of every row, ``fp`` being the fingerprint as a signed long."""
+    """``(doc_id, text_hash, fp)`` of every row, ``fp`` being the fingerprint as a signed long."""
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter(
-                (simhash(text.as_py(), shingle_words) for text in batch.column(1)),
+                (simhash(text.as_py(), shingle_words) for text in batch.column(2)),
                 dtype=np.uint64,
                 count=batch.num_rows,
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fp"]
+                [batch.column(0), batch.column(1), pa.array(values.view(np.int64))],
+                names=["doc_id", "text_hash", "fp"],
             )
 
     return docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")
-    ).mapInArrow(fingerprints, "doc_id long, fp long")
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.col(text_col).cast("binary").alias("text"),
+    ).mapInArrow(fingerprints, "doc_id long, text_hash long, fp long")

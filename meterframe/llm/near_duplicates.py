@@ -93,6 +93,32 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return ties.union(bridges)
 
 
+def near_duplicate_groups(
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``(doc_id, text_hash, fp, component, component_id)`` of every row.
+
+    ``component`` is the smallest fingerprint of the row's component, ``component_id`` the
+    smallest id. ``text_hash`` is the text's ``xxhash64``.
+    """
+    checkpoint_root(docs.sparkSession)
+    marked = with_fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    # Exact copies are one fingerprint, which stands for them.
+    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    links = fingerprint_links(prints.select(F.col("fp").alias("node"), "fp"), max_distance)
+    joined = components(links).withColumnRenamed("node", "fp")
+    named = prints.join(joined, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    named = named.checkpoint()
+    ids = named.groupBy("component").agg(F.min("first_id").alias("component_id")).checkpoint()
+    return marked.join(named.join(ids, "component"), "fp").select(
+        "doc_id", "text_hash", "fp", "component", "component_id"
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 4,
@@ -104,18 +130,11 @@ def near_duplicates(
 
     Texts are linked if their fingerprints differ in at most ``max_distance`` bits. Texts
     without words, null included, share the fingerprint 0 and are linked like any others.
-    Repeated rows share a component. Rows without an id get the component of their text's
-    copies; if none of those has an id, null.
+    Different texts under one id are linked only if they are alike. The ``component_id`` is
+    null if no row of the component has an id.
     """
-    checkpoint_root(docs.sparkSession)
-    marked = with_fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    # Exact copies are one fingerprint, which stands for them under their smallest id.
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("node")).checkpoint()
-    links = fingerprint_links(prints.where("node IS NOT NULL"), max_distance)
-    named = prints.join(components(links), "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id")
-    )
-    return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
+    return groups.select("doc_id", "fp", "component_id")
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

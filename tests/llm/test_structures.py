@@ -54,3 +54,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
         before = after
     packed = corpus_pipeline.pack(spark, before, sf0001)
     assert packed.select("doc_id").distinct().count() == before.count()
+
+
+def test_one_of_each_text_stays_with_or_without_ids(spark, sf0001):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[1]), (7, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, sf0001).collect()
+    assert sorted((row.text, row.doc_id) for row in kept) == list(zip(texts, (None, 5, 7, 7)))
