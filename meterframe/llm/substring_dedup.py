@@ -30,8 +30,8 @@ CODE_BYTES = 6
 COMMON = 1000
 SAMPLE_TEXTS = 2000
 
-STRETCHES = "symbol long, doc_id long, version int, start int, codes binary, windows long"
-REPEATS = "doc_id long, version int, start int, windows long"
+STRETCHES = "symbol long, doc_id long, version long, start int, codes binary, windows long"
+REPEATS = "doc_id long, version long, start int, windows long"
 
 
 def common_symbols(texts: DataFrame, window: int) -> list[int]:
@@ -104,7 +104,7 @@ def filed_windows(texts: DataFrame, window: int, common: list[int]) -> DataFrame
         columns = {
             "symbol": pa.array(symbols.view(np.int64)),
             "doc_id": pa.array(ids, pa.int64()).take(pa.array(owners)),
-            "version": pa.array(versions, pa.int32()).take(pa.array(owners)),
+            "version": pa.array(versions, pa.int64()).take(pa.array(owners)),
             "start": pa.array(starts.astype(np.int32)),
             "codes": pa.Array.from_buffers(
                 pa.binary(), len(owners), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -255,15 +255,18 @@ def remove_repeats(
     has no words.
     """
     checkpoint_root(docs.sparkSession)
-    version = F.hash(F.col(text_col).cast("string"))
+    version = F.xxhash64(F.col(text_col).cast("string"))
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         version.alias("version"),
         F.col(text_col).cast("string").cast("binary").alias("text"),
     )
     filed = filed_windows(texts, window, common_symbols(texts, window))
+    # Copies of a row tell the same windows, which are merged before they are gathered.
     repeats = (
         repeated_windows(filed)
+        .groupBy("doc_id", "version", "start")
+        .agg(F.bit_or("windows").alias("windows"))
         .groupBy(F.col("doc_id").alias("_repeats_id"), F.col("version").alias("_repeats_version"))
         .agg(F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows"))
     )
