@@ -283,7 +283,7 @@ def scan(
 def redact(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
-    """All rows, with the credentials in their texts, as ``scan`` tells them, replaced by a placeholder."""
+    """All rows, with the credentials that ``scan`` finds in their texts replaced by a placeholder."""
     model = train(labelled_candidates(docs, id_col, text_col, path_col), docs, text_col)
 
     def secret(found: list[tuple], path: str | None) -> list[bool]:
