@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from meterframe.llm.pieces import PieceEncoder, worker_encoder
+from meterframe.llm.pieces import PieceEncoder, bounded_slices, worker_encoder
 from meterframe.plans.catalog import read_table
 
 # Keys that share one displacement; fewer make the table faster to build and larger.
@@ -129,13 +129,23 @@ class BytePairEncoder:
         return [ranks[x] for x in part if x is not None]
 
 
+def decode(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that encoded ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode_documents(
-    docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokens: list[bytes],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    decoded: bool = False,
 ) -> DataFrame:
     """``(doc_id, ids)`` of every row: all tokens of the whole text, without special tokens.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text has none.
-    Repeated rows are encoded each; other columns are ignored.
+    Repeated rows are encoded each; other columns are ignored. With ``decoded``, a column of that
+    name holds the bytes that the ids stand for, decoded by the same task.
     """
 
     words, name = BytePairEncoder(tokens), f"ranks {xxh3_64_intdigest(repr(tokens))}"
@@ -143,23 +153,20 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(name, lambda: PieceEncoder(words.encode))
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"]
-            )
+            for rows in bounded_slices(batch, 1):
+                ids = list(encoder.encode_all(rows.column(1)))
+                columns = {"doc_id": rows.column(0), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array([decode(x, tokens) for x in ids], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
-    ).mapInArrow(encode, "doc_id long, ids binary")
-
-
-def decode(ids: bytes, tokens: list[bytes]) -> bytes:
-    """The bytes that encoded ids stand for."""
-    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    ).mapInArrow(encode, "doc_id long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
-    """``(doc_id, ids, decoded)`` of encoded documents, ``decoded`` being their texts' bytes."""
+    """``(doc_id, ids, decoded)`` of stored ids, ``decoded`` being their texts' bytes."""
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,8 +183,7 @@ def decode_documents(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
 def encoded_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of every document."""
     tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), tokens)
-    return decode_documents(encoded, tokens).select(
+    return encode_documents(read_table(spark, tables_dir, "documents"), tokens, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -122,9 +122,9 @@ def pack_documents(
         texts: list[bytes] = []
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py()) + end)
+                texts.append(tokens + end)
                 held += len(texts[-1]) // 4
                 if held >= stream_tokens:
                     next_sequence, packed = pieces(ids, texts, next_sequence)

@@ -33,7 +33,7 @@ class WaveletMatrix:
             ones = (order >> (bits - 1 - plane) & 1).astype(bool)
             packed = np.packbits(ones)
             planes[plane, : len(packed)] = packed
-            order = np.concatenate([order[~ones], order[ones]])
+            order = np.concatenate([order[np.flatnonzero(~ones)], order[np.flatnonzero(ones)]])
         counts = np.bitwise_count(planes.view(np.uint64)).reshape(bits, blocks, -1).sum(axis=2)
         ranks = np.zeros((bits, blocks + 1), dtype=np.uint32)
         np.cumsum(counts, axis=1, out=ranks[:, 1:])
@@ -111,7 +111,7 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[plane], count=self.length).view(bool)
             zeros = self._zeros(plane)
             merged = np.empty_like(values)
-            merged[~ones] = values[:zeros]
-            merged[ones] = values[zeros:] | values.dtype.type(1 << (bits - 1 - plane))
+            merged[np.flatnonzero(~ones)] = values[:zeros]
+            merged[np.flatnonzero(ones)] = values[zeros:] | values.dtype.type(1 << (bits - 1 - plane))
             values = merged
         return values
