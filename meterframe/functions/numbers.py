@@ -24,6 +24,26 @@ def parse_decimal(text: Column, type_name: str = CONSUMPTION_TYPE, trim: bool =
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_name))
 
 
+def number_form(text: Column) -> Column:
+    """The same struct for all ways to write a decimal number, however many digits it has.
+
+    It holds the sign, the digits without zeros at either end, and the power of ten of the last one.
+    """
+    whole, fraction, exponent = (
+        F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z", group) for group in (1, 2, 3)
+    )
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    significant = F.regexp_replace(digits, "0+$", "")
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    power += F.length(digits) - F.length(significant) - F.length(fraction)
+    is_zero = significant == ""
+    return F.struct(
+        (text.startswith("-") & ~is_zero).alias("negative"),
+        significant.alias("digits"),
+        F.when(is_zero, 0).otherwise(power).alias("power"),
+    )
+
+
 # Characters a plain decimal number field may hold (besides the separators).
 NUMBER_CHARS = "0123456789+-.eE "
 

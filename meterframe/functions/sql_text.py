@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterframe.functions.dates import parse_yyyymmdd
-from meterframe.functions.numbers import CONSUMPTION_TYPE, parse_decimal
+from meterframe.functions.numbers import CONSUMPTION_TYPE, number_form, parse_decimal
 
 # The one statement form a delivered script may hold, per line:
 #   INSERT INTO meter_readings(nmi, timestamp, consumption) VALUES('<nmi>', '<yyyyMMdd>', <c>)
@@ -56,12 +56,11 @@ def parse_upsert(line: Column, table: str = "meter_readings") -> dict[str, Colum
     quoted = F.regexp_extract(line, pat, 1)
     nmi = F.replace(quoted, F.lit("''"), F.lit("'"))
     date = parse_yyyymmdd(F.regexp_extract(line, pat, 2))
-    v1 = parse_decimal(F.regexp_extract(line, pat, 3), CONSUMPTION_TYPE, trim=False)
-    v2 = parse_decimal(F.regexp_extract(line, pat, 4), CONSUMPTION_TYPE, trim=False)
+    first, second = F.regexp_extract(line, pat, 3), F.regexp_extract(line, pat, 4)
+    v1 = parse_decimal(first, CONSUMPTION_TYPE, trim=False)
+    v2 = parse_decimal(second, CONSUMPTION_TYPE, trim=False)
     # Both values must be the same number, compared before rounding to the table's scale.
-    w1 = parse_decimal(F.regexp_extract(line, pat, 3), "decimal(38,24)", trim=False)
-    w2 = parse_decimal(F.regexp_extract(line, pat, 4), "decimal(38,24)", trim=False)
-    same_number = F.coalesce(w1 == w2, v1 == v2)
+    same_number = (first == second) | (number_form(first) == number_form(second))
     reason = (
         F.when(~matched, F.lit("bad_statement"))
         .when((F.length(nmi) < 1) | (F.length(nmi) > 10), F.lit("bad_nmi"))

@@ -93,10 +93,11 @@ def daily_last(totals: DataFrame, extra_keys: Sequence[str] = (), order_by: str
     """
     if order_by not in ORDERS:
         raise ValueError(f"order_by must be one of {ORDERS}")
-    keys = [F.col("file"), F.col("pos")]
+    # One number for the place in file order lets Spark aggregate by hash, without sorting.
+    keys = [F.col("file_pos")] if "file_pos" in totals.columns else [F.col("file"), F.col("pos")]
     if order_by == "update_time":
         keys = [F.col("update_time"), *keys]
-    order = F.when(_readable(totals), F.struct(*keys))
+    order = F.when(_readable(totals), F.struct(*keys) if len(keys) > 1 else keys[0])
     out = totals.groupBy(*_key_columns(extra_keys)).agg(F.max_by("total", order).alias("consumption"))
     return project_readings(_complete_rows(out, extra_keys), extra_keys)
 

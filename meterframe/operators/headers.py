@@ -21,6 +21,8 @@ hot meter's lines are spread over as many buckets as they span.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,16 +72,21 @@ def classify_lines(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
 
 
 def incoming_headers(classified: DataFrame) -> DataFrame:
-    """Per (file, bucket): the last header of any earlier bucket of the same file."""
+    """Per (file, bucket): the last header of any earlier bucket, and the bucket's interval lengths."""
     # Only header rows enter the list (a bucket holds at most bucket_lines of
     # them), so a hash aggregate collects them without sorting every line.
     positioned = F.when(F.col("header").isNotNull(), F.struct(F.col("pos"), F.col("header")))
     last_in_bucket = classified.groupBy("file_id", "file", "bucket").agg(
-        F.array_max(F.collect_list(positioned)).getField("header").alias("last_header")
+        F.array_max(F.collect_list(positioned)).getField("header").alias("last_header"),
+        F.collect_set("header.interval_length").alias("interval_lengths"),
     )
     earlier = Window.partitionBy("file_id", "file").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     return last_in_bucket.select(
-        "file_id", "file", "bucket", F.last("last_header", ignorenulls=True).over(earlier).alias("incoming")
+        "file_id",
+        "file",
+        "bucket",
+        F.last("last_header", ignorenulls=True).over(earlier).alias("incoming"),
+        "interval_lengths",
     )
 
 
@@ -91,6 +98,15 @@ def attach_headers(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
     ``header`` is null for a record with no header above it in its file.
     """
     classified = classify_lines(lines, bucket_lines)
+    return fill_headers(classified, incoming_headers(classified))
+
+
+def fill_headers(classified: DataFrame, incoming: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Records of classified lines with their header, see ``attach_headers``.
+
+    ``carried`` names columns of the lines and of ``incoming`` that the records keep.
+    """
+    of_lines = [name for name in carried if name in classified.columns]
     # Partitions and sorts lead with a 64-bit hash of the file name: file names
     # share long prefixes, which would make every sort comparison walk strings.
     # The name itself stays in the keys, so equal hashes never merge two files.
@@ -99,7 +115,7 @@ def attach_headers(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
     # The stage after this shuffle parses every record, so it keeps the session's
     # full shuffle parallelism rather than letting adaptive execution merge it
     # into a few large partitions.
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(classified.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deduped = classified.repartition(parts, "file_id", "bucket", "file").dropDuplicates(
         ["file_id", "bucket", "file", "pos"]
     )
@@ -112,6 +128,7 @@ def attach_headers(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
         "pos",
         "rtype",
         "value",
+        *of_lines,
         F.last("header", ignorenulls=True).over(upto).alias("local_header"),
         F.lead("value").over(w).alias("next_value"),
         F.lead("is_cont").over(w).alias("next_is_cont"),
@@ -122,10 +139,10 @@ def attach_headers(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
         F.concat(F.col("value"), F.lit(","), F.col("next_value")),
     ).otherwise(F.col("value"))
     records = filled.select(
-        "source_file", "line_no", "file_id", "file", "bucket", "pos", glued.alias("record"), "local_header"
+        *("source_file", "line_no", "file_id", "file", "bucket", "pos"), glued.alias("record"), "local_header", *of_lines
     )
     # The join keys are the records' partitioning keys, so only the summary moves.
-    joined = records.join(incoming_headers(classified), ["file_id", "bucket", "file"], "left")
+    joined = records.join(incoming, ["file_id", "bucket", "file"], "left")
     return joined.select(
         "source_file",
         "line_no",
@@ -133,4 +150,5 @@ def attach_headers(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
         "pos",
         "record",
         F.coalesce("local_header", "incoming").alias("header"),
+        *carried,
     )

@@ -15,12 +15,13 @@ from meterframe.operators.consumption import (
     daily_last,
     daily_sum,
     group_blocks,
-    record_totals,
     record_totals_fixed,
 )
 from meterframe.operators.headers import attach_headers
 from meterframe.operators.intervals import coalesce_intervals, explode_intervals
+from meterframe.operators.joins import materialize
 from meterframe.operators.quality import check_date_order, reconcile_load, validate_records
+from meterframe.operators.totals import interval_totals
 from meterframe.plans.catalog import read_table
 from meterframe.sources.lines import lines_from_table
 from meterframe.sources.nem12 import filter_records, parse_headers, read_interval_days
@@ -34,6 +35,11 @@ def interval_days(spark: SparkSession, tables_dir: str, on_error: str = "drop")
     return read_interval_days(lines, on_error=on_error)
 
 
+def totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interval records of every file with their exact totals, those with a problem included."""
+    return interval_totals(lines_from_table(read_table(spark, tables_dir, LINES_TABLE)))
+
+
 def dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interval records with a meter and a real date, whatever their values and length."""
     days = interval_days(spark, tables_dir, on_error="keep")
@@ -42,12 +48,12 @@ def dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_last_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What did each meter consume on each day? The last record per meter-day wins."""
-    return daily_last(interval_days(spark, tables_dir, on_error="keep"))
+    return daily_last(totals(spark, tables_dir))
 
 
 def daily_sum_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily consumption adding every record of a meter-day, across channels and resends."""
-    return daily_sum(interval_days(spark, tables_dir, on_error="keep"))
+    return daily_sum(totals(spark, tables_dir))
 
 
 def daily_sum_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def daily_sum_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of distinct (meter, day) pairs with a readable record."""
-    return count_meter_days(interval_days(spark, tables_dir, on_error="keep"))
+    return count_meter_days(totals(spark, tables_dir))
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +91,16 @@ def records_with_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def interval_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable record with its channel, date, values and the fields behind them."""
+    return interval_days(spark, tables_dir).select(
+        *("source_file", "line_no", "nmi", "suffix", "uom", "interval_length", "interval_date", "values", "trailer")
+    )
+
+
 def record_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable record with its exact total."""
-    return record_totals(interval_days(spark, tables_dir)).select(
+    return totals(spark, tables_dir).where("problem IS NULL").select(
         "file", "pos", "nmi", "suffix", "interval_date", "total"
     )
 
@@ -102,7 +115,7 @@ def record_totals_first_48(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per channel header with the number and date span of its records."""
     ls = lines(spark, tables_dir)
-    return group_blocks(parse_headers(ls), read_interval_days(ls, on_error="keep"))
+    return group_blocks(parse_headers(ls), interval_totals(ls))
 
 
 def validation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,19 +126,21 @@ def validation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_order_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records out of date order, repeated or after a gap, within their block."""
-    return check_date_order(interval_days(spark, tables_dir, on_error="keep"))
+    dates = totals(spark, tables_dir).select(
+        "source_file", "line_no", "file", "pos", "block_id", "nmi", "suffix", "interval_date"
+    )
+    return check_date_order(materialize(dates))  # read twice, so parsed before
 
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meter-days of the interval data files versus the rows of the readings table."""
-    return reconcile_load(interval_days(spark, tables_dir), read_table(spark, tables_dir, "meter_readings"))
+    return reconcile_load(totals(spark, tables_dir).where("problem IS NULL"), read_table(spark, tables_dir, "meter_readings"))
 
 
 def half_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every readable record coalesced to 30-minute intervals, with its value count and total."""
-    days = coalesce_intervals(interval_days(spark, tables_dir), 30)
-    return record_totals(days).select(
-        "file", "pos", "nmi", "interval_date", "interval_length", F.size("values").alias("n_values"), "total"
+    """The values of every readable record, coalesced to 30-minute intervals."""
+    return coalesce_intervals(interval_days(spark, tables_dir), 30).select(
+        "file", "pos", "nmi", "interval_date", "interval_length", "values"
     )
 
 
@@ -138,9 +153,9 @@ def intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sum_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily consumption per meter, channel (suffix) and day, adding every record."""
-    return daily_sum(interval_days(spark, tables_dir, on_error="keep"), extra_keys=["suffix"])
+    return daily_sum(totals(spark, tables_dir), extra_keys=["suffix"])
 
 
 def daily_latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily consumption per meter and day from the record with the latest update time."""
-    return daily_last(interval_days(spark, tables_dir, on_error="keep"), order_by="update_time")
+    return daily_last(totals(spark, tables_dir), order_by="update_time")

@@ -17,6 +17,8 @@ WITH lines AS (
         CASE WHEN regexp_full_match(g.d, '[0-9]{8}') THEN CAST(try_strptime(g.d, '%Y%m%d') AS TIMESTAMP) END AS ts,
         CASE WHEN regexp_full_match(g.v1, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(g.v1 AS DECIMAL(28, 6)) END AS c1,
         CASE WHEN regexp_full_match(g.v2, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(g.v2 AS DECIMAL(28, 6)) END AS c2,
+        CASE WHEN regexp_full_match(g.v1, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(g.v1 AS DECIMAL(38, 16)) END AS x1,
+        CASE WHEN regexp_full_match(g.v2, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(g.v2 AS DECIMAL(38, 16)) END AS x2,
         CASE WHEN regexp_full_match(g.v1, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(g.v1 AS DECIMAL(38, 24)) END AS w1,
         CASE WHEN regexp_full_match(g.v2, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(g.v2 AS DECIMAL(38, 24)) END AS w2
     FROM matched
@@ -24,4 +26,4 @@ WITH lines AS (
 SELECT file_name, line_no, nmi, ts AS "timestamp", c1 AS consumption
 FROM typed
 WHERE ok AND length(nmi) BETWEEN 1 AND 10 AND ts IS NOT NULL AND c1 IS NOT NULL AND c2 IS NOT NULL
-  AND coalesce(w1 = w2, c1 = c2)
+  AND coalesce(w1 = w2, x1 = x2)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterframe.functions.dates import parse_yyyymmdd
-from meterframe.functions.numbers import parse_number_field
+from meterframe.functions.numbers import TOTAL_TYPE, VALUE_TYPE, parse_number_field
 from meterframe.functions.text import fields, record_type
 from meterframe.operators.headers import DEFAULT_BUCKET_LINES, attach_headers, header_struct
 
@@ -79,27 +79,41 @@ def wall_time(text: Column) -> Column:
     return F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(8,6)"))
 
 
+def is_plain(record: Column) -> Column:
+    """Whether a record is ASCII without control characters, as almost all are."""
+    return (F.octet_length(record) == F.length(record)) & ~record.rlike("[\\x00-\\x1f]")
+
+
+def sum_of_fields(values: Column, plain: Column) -> Column:
+    """Exact sum of value fields; null when one is not a number.
+
+    In ``plain`` records the decimal cast alone decides what a number is. Any other
+    checks each field with ``parse_number_field``.
+    """
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    fast = F.aggregate(values, zero, lambda acc, x: (acc + x.try_cast(VALUE_TYPE)).cast(TOTAL_TYPE))
+    checked = F.aggregate(values, zero, lambda acc, x: (acc + parse_number_field(x)).cast(TOTAL_TYPE))
+    return F.when(plain, fast).otherwise(checked)
+
+
 def record_total_from_text(record: Column, n: Column) -> Column:
     """Exact sum of the first ``n`` value fields; null when one is not a number.
 
     A short record (fewer than ``n`` fields after the date) adds up the fields it
     has, provided they are all numbers; on a record with a trailer this takes in
     the quality flag, which makes the total null.
-
-    Almost every record is plain ASCII without control characters; for those the
-    decimal cast alone decides what a number is. Any other record checks each
-    field with ``parse_number_field``.
     """
-    from meterframe.functions.numbers import TOTAL_TYPE, VALUE_TYPE
+    return F.when(n.isNotNull(), sum_of_fields(F.slice(fields(record), 3, n), is_plain(record)))
 
-    t = fields(record)
-    zero = F.lit(0).cast(TOTAL_TYPE)
-    plain = (F.octet_length(record) == F.length(record)) & ~record.rlike("[\\x00-\\x1f]")
-    loop_fast = F.aggregate(F.slice(t, 3, n), zero, lambda acc, x: (acc + x.try_cast(VALUE_TYPE)).cast(TOTAL_TYPE))
-    loop_checked = F.aggregate(
-        F.slice(t, 3, n), zero, lambda acc, x: (acc + parse_number_field(x)).cast(TOTAL_TYPE)
+
+def record_problem_of() -> Column:
+    """Why a record can't give a reading: the first rule it breaks, or null."""
+    return (
+        F.when(F.col("_no_header"), F.lit("no_header"))
+        .when(F.col("_bad_length"), F.lit("bad_interval_length"))
+        .when(F.col("interval_date").isNull(), F.lit("bad_date"))
+        .when(F.col("total").isNull(), F.lit("bad_value"))
     )
-    return F.when(n.isNotNull(), F.when(plain, loop_fast).otherwise(loop_checked))
 
 
 def read_interval_days(lines: DataFrame, on_error: str = "fail",
@@ -135,13 +149,7 @@ def read_interval_days(lines: DataFrame, on_error: str = "fail",
         F.col("header").isNull().alias("_no_header"),
         n.isNull().alias("_bad_length"),
     )
-    problem = (
-        F.when(F.col("_no_header"), F.lit("no_header"))
-        .when(F.col("_bad_length"), F.lit("bad_interval_length"))
-        .when(F.col("interval_date").isNull(), F.lit("bad_date"))
-        .when(F.col("total").isNull(), F.lit("bad_value"))
-    )
-    days = days.withColumn("problem", problem).drop("_no_header", "_bad_length")
+    days = days.withColumn("problem", record_problem_of()).drop("_no_header", "_bad_length")
     if on_error == "keep":
         return days
     if on_error == "fail":

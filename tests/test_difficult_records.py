@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterframe.functions.sql_text import parse_upsert
+from meterframe.operators.totals import interval_totals
 from meterframe.plans import daily, exports, readings
+from meterframe.sources.lines import lines_from_table
+from meterframe.sources.nem12 import read_interval_days
 
 HEADER = "200,{nmi},E1,1,{suffix},N1,S1,kWh,{length},"
 DAY = datetime.date
@@ -96,3 +99,45 @@ def test_upsert_statements(spark, nmi, first, second, reason):
     )
     row = spark.createDataFrame([(line,)], "line string")
     assert row.select(parse_upsert(F.col("line"))["reason"].alias("reason")).first().reason == reason
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "same"),
+    [
+        ("123456789012345.12345670", "123456789012345.12345671", False),
+        ("123456789012345.1234567", "+0123456789012345.12345670", True),
+        ("12.5e1", "125", True),
+        ("-0.0", "0e5", True),
+        ("-1", "1", False),
+        (".001", "1E-3", True),
+    ],
+)
+def test_numbers_written_in_two_ways(spark, first, second, same):
+    line = (
+        f"INSERT INTO meter_readings(nmi, timestamp, consumption) VALUES('M1', '20251001', {first})"
+        f" ON CONFLICT (nmi, timestamp) DO UPDATE SET consumption = {second};"
+    )
+    row = spark.createDataFrame([(line,)], "line string")
+    reason = row.select(parse_upsert(F.col("line"))["reason"].alias("reason")).first().reason
+    assert reason == (None if same else "bad_consumption")
+
+
+def test_totals_summed_before_the_shuffle_equal_those_of_whole_records(spark):
+    """Headers and records disagree on the number of values in every way; lines are made up."""
+    lines = ["100,NEM12,202510010000,A,B", record("20251001", ["1"] * 48)]
+    for length in (30, 15, 5, 60, 10, 7, 0, ""):
+        lines.append(HEADER.format(nmi=f"M{length}", suffix="E1", length=length))
+        for day, count in enumerate((48, 96, 288, 20, 144, 49), 10):
+            lines.append(record(f"202510{day}", [f"{k}.25" for k in range(count)]))
+        lines.append(record("20251020", ["1"] * 47 + ["x"], updated="no time"))
+        cut = record("20251021", [f"{k}.125" for k in range(96)]).split(",")
+        lines += [",".join(cut[:55]), ",".join(cut[55:]), record("20251132", ["1"] * 48), ""]
+    rows = [("a_1of2.csv" if k < 40 else "a_2of2.csv", k, line) for k, line in enumerate(lines)]
+    table = lines_from_table(spark.createDataFrame(rows + rows[:9], "file_name string, line_no long, line string"))
+    whole = read_interval_days(table, on_error="keep")
+    for bucket_lines in (16_384, 3):
+        summed = interval_totals(table, bucket_lines)
+        columns = [name for name in summed.columns if name != "file_pos"]
+        assert sorted(map(str, summed.select(columns).collect())) == sorted(map(str, whole.select(columns).collect()))
+        order = [(row.file, row.pos) for row in summed.orderBy("file_pos").collect()]
+        assert order == sorted(order) and len(order) == len(set(order))

@@ -23,6 +23,7 @@ CASES = [
     (daily.date_order_findings, "date_order_findings", ("record_lines",)),
     (daily.validation_rejects, "rejected_records", ("record_lines",)),
     (daily.load_reconciliation, "load_reconciliation", RECORDS),
+    (daily.interval_values, "interval_values", RECORDS),
     (daily.half_hourly, "half_hourly_records", RECORDS),
     (daily.intervals, "record_intervals", RECORDS),
     (daily.meter_day_count, "meter_day_count", RECORDS),
