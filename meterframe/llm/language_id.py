@@ -141,7 +141,8 @@ def labelled_sample(
 ) -> tuple[list[bytes], list[str]]:
     """About ``per_lang`` texts of every language, chosen by a hash of their ids.
 
-    Each text gives at most 16 windows from its middle, so the sample stays small.
+    Each text gives at most 16 windows from its middle, so the sample stays small. The sample's
+    order doesn't depend on how the table is partitioned, so neither does what is learned.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     sizes = dict(labelled.groupBy(lang_col).count().collect())
@@ -155,7 +156,8 @@ def labelled_sample(
     start = F.greatest(F.lit(1), (F.length(text_col) / 2).cast("int") - length // 2)
     rows = (
         labelled.where(draw < F.element_at(shares, F.col(lang_col)))
-        .select(F.substring(text_col, start, F.lit(length)).cast("binary"), lang_col)
+        .select(F.substring(text_col, start, F.lit(length)).cast("binary").alias("part"), lang_col, draw.alias("draw"))
+        .orderBy("draw", lang_col, "part")
         .limit(2 * per_lang * len(sizes))
         .collect()
     )
