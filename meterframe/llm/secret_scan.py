@@ -8,19 +8,19 @@ coverage, the document's path and the words beside them.
 
 from __future__ import annotations
 
+import math
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterframe.llm.forest import Forest
+from meterframe.llm.secret_samples import labelled_texts
 from meterframe.plans.catalog import read_table
-from meterframe.session import checkpoint_root
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-=.]{16,}")
 # A name and the value assigned to it are told apart; trailing signs only pad a value.
@@ -28,14 +28,12 @@ ASSIGNED_PART = re.compile(r"[^=]+(?:=+$)?")
 UNLIKE_WORDS = re.compile(r"[0-9]|[a-z][A-Z]")
 BEFORE, AFTER = 48, 16
 
-# A value assigned to a name like these is labelled a credential where no review is at hand.
+# Whatever is assigned to a name like these is a candidate, however short.
 ASSIGNMENT = (
-    r"(?:token|secret|passwo?r?d|passphrase|credential|api[_-]?key|access[_-]?key|private[_-]?key)"
+    r"(?:token|secret|passwo?r?d|pwd|passphrase|credential|api[_-]?key|access[_-]?key|private[_-]?key)"
     r"\w{0,40}[\"']?\s*[:=]+\s*"
 )
 URL_USER = r"://[^\s:/@]*:"
-ASSIGNED_CREDENTIAL = rf"(?i){ASSIGNMENT}[\"']?$|{URL_USER}$"
-CREDENTIAL_BEFORE = re.compile(ASSIGNED_CREDENTIAL)
 # A quoted value goes on to its closing quote. Another one ends at a space, a quote that ends
 # a word, a tag or the next assignment, and isn't an assignment to a credential's name itself.
 CREDENTIAL_VALUE = re.compile(
@@ -47,14 +45,14 @@ URL_QUERY = re.compile(r"[?&][\w.\-]*$")
 CLOSING = ".,;:)]}>"
 PLACEHOLDER = "[secret removed]"
 
-# Labelled findings of either kind that the forest learns from.
-LABELLED_SAMPLE = 3000
-# Texts that the dictionary and the character transitions are learned from.
-DICTIONARY_TEXTS = 400
-WORD_BUCKETS = 16
+# Different reviewed findings of either verdict that the forest learns from.
+REVIEWED_SAMPLE = 3000
+# The dictionary: most frequent words kept, and their greatest length.
+DICTIONARY_WORDS = 20_000
+LONGEST_WORD = 24
+# Findings that a word must stand in before it says anything.
+LEAST_SEEN = 5
 SECRET_FROM = 0.5
-# Length of the short forms of findings that the forest learns from.
-SHORT = 10
 
 FINDINGS = "doc_id long, path string, start long, value string, before string, after string"
 
@@ -122,21 +120,32 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str)
     ).mapInArrow(find, FINDINGS)
 
 
+def pieces_of(text: str) -> list[str]:
+    """The lower-case words of a text or of a name such as ``dbPassword`` or ``DB_PASSWORD``."""
+    return [part.lower() for part in re.findall(r"[^\W\d_a-z]*[^\W\d_A-Z]+|[^\W\d_]+", text) if len(part) > 1]
+
+
+def common_words(docs: DataFrame, text_col: str, most: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``most`` frequent words of all whole texts that occur more than once."""
+    words = F.split(F.lower(F.col(text_col).cast("string")), r"[^\p{L}]+")
+    counted = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    common = counted.where((F.col("count") > 1) & F.length("word").between(2, LONGEST_WORD))
+    return [row.word for row in common.orderBy(F.desc("count"), "word").limit(most).collect()]
+
+
 class Language:
-    """Common words and character transitions of ordinary text."""
-
-    def __init__(self, texts: list[str]):
-        words = Counter(word for text in texts for word in re.findall(r"[^\W\d_]{3,}", text.lower()))
-        self.words = {word for word, count in words.items() if count > 1}
-        pairs = np.ones((128, 128))
-        for text in texts:
-            codes = self._codes(text)
-            np.add.at(pairs, (codes[:-1], codes[1:]), 1)
+    """Common words, and the character transitions within them."""
+
+    def __init__(self, words: list[str]):
+        self.words = set(words)
+        pairs = np.full((128, 128), 0.5)
+        codes = self._codes(" ".join(sorted(self.words)))
+        np.add.at(pairs, (codes[:-1], codes[1:]), 1)
         self.transitions = np.log(pairs / pairs.sum(axis=1, keepdims=True))
 
     @staticmethod
     def _codes(text: str) -> np.ndarray:
-        return np.minimum(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), 127)
+        return np.minimum(np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8), 127)
 
     def surprise(self, value: str) -> float:
         codes = self._codes(value)
@@ -145,107 +154,115 @@ class Language:
         return -float(self.transitions[codes[:-1], codes[1:]].mean())
 
     def coverage(self, value: str) -> float:
-        parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)
-        return sum(len(part) for part in parts if part.lower() in self.words) / len(value)
-
-    def ordinary(self, value: str) -> bool:
-        """Whether a value has no other words than common ones."""
-        return all(word in self.words for word in re.findall(r"[^\W\d_]{3,}", value.lower()))
-
-
-def figures(language: Language, value: str, before: str, after: str, path: str | None) -> list[float]:
-    """What the forest sees of a finding."""
-    size = len(value)
-    counts = np.array(list(Counter(value).values())) / size
-    near = re.findall(r"\w+", before.lower())[-3:]
-    words = [0.0] * WORD_BUCKETS
-    for word in near:
-        words[zlib.crc32(word.encode()) % WORD_BUCKETS] = 1.0
-    path = (path or "").lower()
-    return [
-        size,
-        language.surprise(value),
-        language.coverage(value),
-        -float((counts * np.log2(counts)).sum()),
-        sum(map(str.isdigit, value)) / size,
-        sum(map(str.isupper, value)) / size,
-        sum(not c.isalnum() for c in value) / size,
-        float(bool(re.search(r"[:=]\s*[\"']?$", before))),
-        float(bool(CREDENTIAL_BEFORE.search(before))),
-        float(before[-1:] in ("'", '"') and after[:1] == before[-1:]),
-        path.count("/"),
-        float(any(part in path for part in ("test", "example", "sample", "doc", "lock"))),
-        *words,
-    ]
+        return sum(len(part) for part in pieces_of(value) if part in self.words) / len(value)
+
+
+class Evidence:
+    """How much more often a word goes with credentials than with other findings."""
+
+    def __init__(self, texts: list[str], labels: list[bool]):
+        seen = {True: Counter(), False: Counter()}
+        for text, label in zip(texts, labels):
+            seen[label].update(set(pieces_of(text)))
+        total = {label: labels.count(label) + 4 for label in seen}
+        self.weights = {
+            word: math.log((seen[True][word] + 2) / total[True]) - math.log((seen[False][word] + 2) / total[False])
+            for word in seen[True] | seen[False]
+            if seen[True][word] + seen[False][word] >= LEAST_SEEN
+        }
+
+    def of(self, text: str) -> tuple[float, float]:
+        """The least and the greatest weight of a text's words; 0 for unknown ones."""
+        weights = [self.weights.get(word, 0.0) for word in pieces_of(text)] or [0.0]
+        return min(weights), max(weights)
+
+
+def neighbours(before: str) -> tuple[str, str]:
+    """The name or word next to a value, and the three before that."""
+    near = re.findall(r"\w+", before)[-4:]
+    return (near[-1] if near else "", " ".join(near[:-1]))
 
 
 class SecretModel:
-    """A forest and the language it compares findings with."""
-
-    def __init__(self, findings: list[tuple], labels: list[bool], language: Language):
-        """``findings`` are ``(value, before, after, path)``."""
-        self.language = language
-        # Each finding is learned a second time without its neighbours, so that a credential
-        # is known by its own look too, and a third time cut short, so that short ones are known.
-        bare = [(value, "", "", path) for value, _, _, path in findings]
-        short = [(value[:SHORT], *beside) for value, *beside in findings]
-        rows = np.array([figures(language, *finding) for finding in [*findings, *bare, *short]])
-        self.forest = Forest(rows, np.array([*labels] * 3, dtype=float))
+    """A forest, with the language and the words that it compares findings with."""
+
+    def __init__(self, findings: list[tuple], labels: list[bool], words: list[str]):
+        """``findings`` are ``(value, before, after, path)``; ``words`` are the common ones of texts."""
+        ordinary = [word for _, before, _, _ in findings for word in pieces_of(before)]
+        self.language = Language([*words, *(word for word, n in Counter(ordinary).items() if n >= LEAST_SEEN)])
+        self.own = Evidence([value for value, *_ in findings], labels)
+        self.next = Evidence([neighbours(before)[0] for _, before, _, _ in findings], labels)
+        self.near = Evidence([neighbours(before)[1] for _, before, _, _ in findings], labels)
+        self.places = Evidence([path or "" for *_, path in findings], labels)
+        self.forest = Forest(np.array([self.figures(*f) for f in findings]), np.array(labels, dtype=float))
+
+    def figures(self, value: str, before: str, after: str, path: str | None) -> list[float]:
+        """What the forest sees of a finding."""
+        size = len(value)
+        shares = np.array(list(Counter(value).values())) / size
+        name, others = neighbours(before)
+        return [
+            size,
+            self.language.surprise(value),
+            self.language.coverage(value),
+            -float((shares * np.log2(shares)).sum()),
+            sum(map(str.isdigit, value)) / size,
+            float(any(map(str.isdigit, value))),
+            sum(map(str.isupper, value)) / size,
+            sum(c in "0123456789abcdefABCDEF-" for c in value) / size,
+            sum(not c.isalnum() for c in value) / size,
+            sum(c in "()[]{}<>$%*" for c in value) / size,
+            float(before.rstrip("\"' ")[-1:] == "="),
+            float(before.rstrip("\"' ")[-1:] == ":"),
+            float(before[-1:].isspace()),
+            float(before[-1:] in ("'", '"') and after[:1] == before[-1:]),
+            *self.own.of(value),
+            *self.next.of(name),
+            *self.near.of(others),
+            *self.places.of(path or ""),
+            (path or "").count("/"),
+        ]
 
     def score(self, findings: list[tuple]) -> np.ndarray:
+        """The forest's share of votes for a credential."""
         if not findings:
             return np.zeros(0)
-        return self.forest.predict(np.array([figures(self.language, *f) for f in findings]))
+        return self.forest.predict(np.array([self.figures(*finding) for finding in findings]))
 
 
-def assigned_to_credential(before: Column, value: Column) -> Column:
-    """Whether the text before a value assigns it to the name of a credential.
-
-    Null if it does, but the value is bare words, as in a sentence or in code.
-    """
-    bare = ~before.rlike(rf"[\"']$|{URL_USER}$") & ~value.rlike(UNLIKE_WORDS.pattern)
-    assigned = before.rlike(ASSIGNED_CREDENTIAL)
-    return F.when(~(assigned & bare), assigned)
+def sample_findings() -> list[tuple[tuple, bool]]:
+    """Made-up findings as the scan would meet them, each with whether it is a credential."""
+    found = []
+    for before, value, after, path, secret in labelled_texts():
+        span = range(len(before), len(before) + len(value))
+        for start, seen, *beside in candidates(before + value + after):
+            if start in span or span.start in range(start, start + len(seen)):
+                found.append(((seen, *beside, path), secret))
+    return found
 
 
-def train(findings: DataFrame, docs: DataFrame, text_col: str = "text") -> SecretModel | None:
-    """Learn from bounded samples of findings labelled ``is_secret`` and of texts.
+def train(
+    docs: DataFrame,
+    reviewed: DataFrame | None = None,
+    text_col: str = "text",
+    most_reviewed: int = REVIEWED_SAMPLE,
+) -> SecretModel:
+    """Learn from made-up findings and from reviewed ones, if there are any.
 
-    Findings with a null label are taken for credentials unless all their words are common.
-    None if all have labels and these are alike.
+    ``reviewed`` has ``value, before, after, path, is_secret``; of each verdict, at most
+    ``most_reviewed`` different findings are drawn, by their hash. The dictionary is counted
+    over all whole texts of ``docs``.
     """
-    picked = ["value", "before", "after", "path", "is_secret"]
-    order = F.xxhash64("value", "before")
-    rows = [
-        row
-        for kind in (True, False, None)
-        for row in findings.where(F.col("is_secret").eqNullSafe(F.lit(kind)))
-        .orderBy(order, *picked[:4])
-        .select(*picked)
-        .limit(LABELLED_SAMPLE)
-        .collect()
-    ]
-    if {row.is_secret for row in rows} in (set(), {True}, {False}):
-        return None
-    text = F.substring(F.col(text_col).cast("string"), 1, 20_000).alias("text")
-    share = 2 * DICTIONARY_TEXTS / max(1, docs.count())
-    drawn = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30))
-    texts = docs.where(F.col(text_col).isNotNull() & drawn).select(text).limit(2 * DICTIONARY_TEXTS)
-    language = Language(sorted(row.text for row in texts.collect()))
-    labels = [
-        not language.ordinary(row.value) if row.is_secret is None else row.is_secret for row in rows
-    ]
-    return SecretModel([tuple(row)[:4] for row in rows], labels, language)
-
-
-def labelled_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """Candidates of all documents, labelled by the names they are assigned to."""
-    checkpoint_root(docs.sparkSession)
-    return (
-        find_candidates(docs, id_col, text_col, path_col)
-        .withColumn("is_secret", assigned_to_credential(F.col("before"), F.col("value")))
-        .checkpoint()
-    )
+    known = sample_findings()
+    if reviewed is not None:
+        columns = ["value", "before", "after", "path"]
+        different = reviewed.where("length(value) > 0").select(*columns, "is_secret").distinct()
+        for verdict in (True, False):
+            drawn = different.where(F.col("is_secret") == verdict).orderBy(F.xxhash64(*columns), *columns)
+            for row in drawn.limit(most_reviewed).collect():
+                known.append(((row.value, row.before or "", row.after or "", row.path), verdict))
+    findings, labels = zip(*known)
+    return SecretModel(list(findings), list(labels), common_words(docs, text_col))
 
 
 def scan(
@@ -257,45 +274,41 @@ def scan(
 ) -> DataFrame:
     """``(doc_id, start, value, score, is_secret)`` of every candidate in whole texts.
 
-    ``start`` counts characters. ``reviewed`` holds findings ``(value, before, after, path,
-    is_secret)`` to learn from; without it, the candidates' own assignments label them. If
-    all labels are alike, they stand, and values assigned to a credential's name are secrets. A null or empty text has no candidates; repeated rows
-    are scanned each.
+    ``start`` counts characters. ``reviewed`` holds findings to learn from, as in ``train``.
+    A null or empty text has no candidates; repeated rows are scanned each; other columns of
+    ``docs`` are ignored.
     """
-    found = labelled_candidates(docs, id_col, text_col, path_col)
-    known = found if reviewed is None else reviewed.where("is_secret IS NOT NULL")
-    model = train(known, docs, text_col)
-    if model is None:
-        score = F.coalesce("is_secret", F.lit(True)).cast("double")
-    else:
-
-        @F.arrow_udf("double")
-        def judge(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
-            rows = zip(*(column.to_pylist() for column in (value, before, after, path)))
-            return pa.array(model.score(list(rows)), pa.float64())
-
-        score = judge("value", "before", "after", "path")
-    return found.withColumn("score", score).select(
+    model = train(docs, reviewed, text_col)
+
+    @F.arrow_udf("double")
+    def judge(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (value, before, after, path)))
+        return pa.array(model.score(list(rows)), pa.float64())
+
+    found = find_candidates(docs, id_col, text_col, path_col)
+    return found.withColumn("score", judge("value", "before", "after", "path")).select(
         "doc_id", "start", "value", "score", (F.col("score") >= SECRET_FROM).alias("is_secret")
     )
 
 
 def redact(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
+    docs: DataFrame,
+    reviewed: DataFrame | None = None,
+    text_col: str = "text",
+    path_col: str = "source",
 ) -> DataFrame:
-    """All rows, with the credentials that ``scan`` finds in their texts replaced by a placeholder."""
-    model = train(labelled_candidates(docs, id_col, text_col, path_col), docs, text_col)
+    """All rows, with the credentials that ``scan`` finds in their texts replaced by a placeholder.
 
-    def secret(found: list[tuple], path: str | None) -> list[bool]:
-        if model is None:
-            return [bool(CREDENTIAL_BEFORE.search(before)) for _, _, before, _ in found]
-        return [score >= SECRET_FROM for score in model.score([(*f[1:], path) for f in found])]
+    Null and empty texts, and those without credentials, stay as they are; repeated rows are
+    treated alike, and other columns are kept.
+    """
+    model = train(docs, reviewed, text_col)
 
     def clean(text: str | None, path: str | None) -> str | None:
         found = candidates(text)
         kept, done = [], 0
-        for (start, value, _, _), gone in zip(found, secret(found, path)):
-            if gone:
+        for (start, value, *_), score in zip(found, model.score([(*f[1:], path) for f in found])):
+            if score >= SECRET_FROM:
                 if start >= done:
                     kept += [text[done:start], PLACEHOLDER]
                 done = max(done, start + len(value))
@@ -309,6 +322,14 @@ def redact(
     return docs.withColumn(text_col, cleaned(F.col(text_col), F.col(path_col).cast("string")))
 
 
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credentials in all documents: where they stand, and how sure the forest is.
+
+    The values themselves are left out, so that the report can be passed on.
+    """
+    return corpus_secrets(spark, tables_dir).where("is_secret").drop("is_secret")
+
+
 def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates for credentials in all documents, with their scores and verdicts."""
     return scan(read_table(spark, tables_dir, "documents")).select(
