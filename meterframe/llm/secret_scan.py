@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meterframe.llm.forest import Forest
 from meterframe.llm.secret_samples import labelled_texts
 from meterframe.plans.catalog import read_table
+from meterframe.session import checkpoint_root
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-=.]{16,}")
 # A name and the value assigned to it are told apart; trailing signs only pad a value.
@@ -47,8 +48,8 @@ PLACEHOLDER = "[secret removed]"
 
 # Different reviewed findings of either verdict that the forest learns from.
 REVIEWED_SAMPLE = 3000
-# The dictionary: most frequent words kept, and their greatest length.
-DICTIONARY_WORDS = 20_000
+# The dictionary: words that are at least one in so many, and their greatest length.
+RAREST_WORD = 100_000
 LONGEST_WORD = 24
 # Findings that a word must stand in before it says anything.
 LEAST_SEEN = 5
@@ -125,12 +126,17 @@ def pieces_of(text: str) -> list[str]:
     return [part.lower() for part in re.findall(r"[^\W\d_a-z]*[^\W\d_A-Z]+|[^\W\d_]+", text) if len(part) > 1]
 
 
-def common_words(docs: DataFrame, text_col: str, most: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``most`` frequent words of all whole texts that occur more than once."""
+def common_words(docs: DataFrame, text_col: str) -> list[str]:
+    """Words that occur more than once in all whole texts and make up a fair share of them.
+
+    At most ``RAREST_WORD`` words can have that share, whatever the size of the corpus.
+    """
+    checkpoint_root(docs.sparkSession)
     words = F.split(F.lower(F.col(text_col).cast("string")), r"[^\p{L}]+")
     counted = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    common = counted.where((F.col("count") > 1) & F.length("word").between(2, LONGEST_WORD))
-    return [row.word for row in common.orderBy(F.desc("count"), "word").limit(most).collect()]
+    repeated = counted.where((F.col("count") > 1) & F.length("word").between(2, LONGEST_WORD)).checkpoint()
+    total = repeated.agg(F.sum("count")).first()[0] or 0
+    return [row.word for row in repeated.where(F.col("count") >= total / RAREST_WORD).collect()]
 
 
 class Language:
