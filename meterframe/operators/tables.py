@@ -132,58 +132,45 @@ def _first_failures(parsed: DataFrame, table: DataFrame) -> DataFrame:
     return _first_per_file(line_faults.unionByName(repeats).unionByName(existing))
 
 
+def settle_first_files(pairs: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """One round of ``first_come_files``: the files it refuses, and the pairs still open.
+
+    A file that is the first on all keys it shares loads; files that share a key with it are
+    refused. The pairs of both are dropped, and those of keys that only one file still has, so
+    every round reads fewer rows than the one before. None if no key is shared.
+    """
+    first = pairs.groupBy(*KEY).agg(F.min("file_name").alias("first_file"), F.count(F.lit(1)).alias("n"))
+    shared = materialize(pairs.join(first.where("n > 1").drop("n"), KEY))
+    if shared.isEmpty():
+        return None
+    is_first = F.bool_and(F.col("file_name") == F.col("first_file"))
+    loaded = materialize(
+        shared.groupBy("file_name").agg(is_first.alias("is_first")).where("is_first").select("file_name")
+    )
+    of_loaded = shared.join(loaded.withColumnRenamed("file_name", "first_file"), "first_file", "left_semi")
+    refused = materialize(of_loaded.where("file_name <> first_file").select("file_name").distinct())
+    settled = loaded.unionByName(refused)
+    return refused, shared.drop("first_file").join(settled, "file_name", "left_anti")
+
+
 def first_come_files(pairs: DataFrame) -> DataFrame:
     """Which files load when each file loads only if no earlier loaded file has one of its keys.
 
     ``pairs`` holds ``file_name, nmi, timestamp`` (distinct) of the candidate
     files; files are taken in file-name order. Returns ``file_name, loads``.
 
-    Only keys shared by several files matter. They are resolved in rounds, each
-    a few distributed joins over the shared keys: a file that is the first live
-    file on every one of its keys loads, and any later file sharing a key with a
-    loaded file is refused. The earliest undecided file always loads, so every
-    round decides at least one file; in practice conflicts are rare and one or two
-    rounds suffice. No pairs of files are ever formed.
+    Only keys shared by several files matter. They are settled in rounds of distributed joins
+    over the pairs still open. The earliest open file always loads, so every round settles at
+    least one; in practice conflicts are rare and one or two rounds suffice. No pairs of files
+    are ever formed.
     """
+    refused = pairs.select("file_name").limit(0)
+    still_open = pairs
+    while settled := settle_first_files(still_open):
+        refused, still_open = refused.unionByName(settled[0]), settled[1]
+    refused = refused.withColumn("refused", F.lit(True))
     files = pairs.select("file_name").distinct()
-    shared_keys = pairs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*KEY)
-    contested = materialize(pairs.join(shared_keys, KEY, "left_semi"))
-    state = materialize(
-        contested.select("file_name").distinct().select("file_name", F.lit(None).cast("string").alias("state"))
-    )
-    while state.where(F.col("state").isNull()).limit(1).count() > 0:
-        live = contested.join(state.where(F.coalesce(F.col("state"), F.lit("")) != "skip"), "file_name")
-        first = live.groupBy(*KEY).agg(F.min("file_name").alias("first_file"))
-        live_first = live.join(first, KEY)
-        ready = live_first.groupBy("file_name").agg(
-            F.bool_and(F.col("file_name") == F.col("first_file")).alias("ready")
-        )
-        decided = state.join(ready, "file_name", "left").select(
-            "file_name",
-            F.when(F.col("state").isNull() & F.coalesce(F.col("ready"), F.lit(False)), F.lit("load"))
-            .otherwise(F.col("state"))
-            .alias("state"),
-        )
-        decided = materialize(decided)
-        loaded = decided.where(F.col("state") == "load").select(F.col("file_name").alias("first_file"))
-        blocked = (
-            live_first.join(loaded, "first_file", "left_semi")
-            .where(F.col("file_name") != F.col("first_file"))
-            .select("file_name")
-            .distinct()
-            .select("file_name", F.lit(True).alias("blocked"))
-        )
-        state = materialize(
-            decided.join(blocked, "file_name", "left").select(
-                "file_name",
-                F.when(F.col("state").isNull() & F.coalesce(F.col("blocked"), F.lit(False)), F.lit("skip"))
-                .otherwise(F.col("state"))
-                .alias("state"),
-            )
-        )
-    return files.join(state, "file_name", "left").select(
-        "file_name", F.coalesce(F.col("state") == "load", F.lit(True)).alias("loads")
-    )
+    return files.join(refused, "file_name", "left").select("file_name", F.col("refused").isNull().alias("loads"))
 
 
 def append_readings(table: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,18 @@
 """Loads into the readings table on small made-up deliveries."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from meterframe.operators.landing import landing_dedup
 from meterframe.operators.quality import reconcile_load
-from meterframe.operators.tables import append_readings, conform_delivered_csv, first_come_files, merge_readings
+from meterframe.operators.tables import (
+    append_readings,
+    conform_delivered_csv,
+    first_come_files,
+    merge_readings,
+    settle_first_files,
+)
 
 TABLE = "id string, nmi string, timestamp timestamp_ntz, consumption decimal(28,6)"
 LINES = "file_name string, line_no long, line string"
@@ -33,6 +40,35 @@ def test_first_come_files_follow_a_chain(spark):
     assert got == {"a": True, "b": False, "c": True, "d": True}
 
 
+def test_files_load_as_if_taken_one_by_one(spark):
+    draw = random.Random(3)
+    keys = {f"f{k:02}": {draw.randrange(60) for _ in range(draw.randint(1, 5))} for k in range(40)}
+    taken, expected = set(), {}
+    for name in sorted(keys):
+        expected[name] = not keys[name] & taken
+        taken |= keys[name] if expected[name] else set()
+    day = dt.datetime(2025, 1, 1)
+    pairs = spark.createDataFrame(
+        [(name, f"N{key}", day) for name, held in keys.items() for key in held],
+        "file_name string, nmi string, timestamp timestamp_ntz",
+    )
+    assert {r["file_name"]: r["loads"] for r in first_come_files(pairs).collect()} == expected
+
+
+def test_each_round_of_a_chain_reads_fewer_rows(spark):
+    # Each file shares one key with the next.
+    day = dt.datetime(2025, 1, 1)
+    rows = [(f"f{k}", f"N{key}", day) for k in range(8) for key in (k, k + 1)]
+    still_open = spark.createDataFrame(rows, "file_name string, nmi string, timestamp timestamp_ntz")
+    sizes, refused = [], []
+    while settled := settle_first_files(still_open):
+        refused += [row["file_name"] for row in settled[0].collect()]
+        still_open = settled[1]
+        sizes.append(still_open.count())
+    assert refused == ["f1", "f3", "f5", "f7"]
+    assert sizes == sorted(set(sizes), reverse=True) and sizes[-1] == 0
+
+
 def test_append_is_all_or_nothing_per_file(spark):
     existing = table(spark, [("id-1", "N1", "20250101", "1")])
     deliveries = spark.createDataFrame([
