@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterframe.plans.catalog import read_table
+from meterframe.plans.catalog import read_table, stream_path
 from meterframe.session import configure, work_dir
 from meterframe.streaming.apply_deliveries import (
     VERSION_TYPE,
@@ -36,7 +36,7 @@ def run_landing_audit(spark: SparkSession, source: str, work: str, file_glob: st
 def stream_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landings per hour from the landing notification stream, copies dropped."""
     configure(spark)
-    return run_landing_audit(spark, tables_dir, work_dir(spark, "landing-audit"), "landed_files.parquet")
+    return run_landing_audit(spark, stream_path(tables_dir, "landed_files"), work_dir(spark, "landing-audit"))
 
 
 def run_apply_deliveries(spark: SparkSession, source: str, initial_table: DataFrame,

@@ -19,7 +19,7 @@ from meterframe.schemas import LANDED_FILES
 
 def landing_stream(spark: SparkSession, source: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing notifications as a stream of the Parquet files under the folder ``source``.
+    """Landing notifications as a stream of the Parquet files under the folder or path pattern ``source``.
 
     ``file_glob`` restricts the stream to file names matching it.
     """

@@ -8,6 +8,7 @@ import pytest
 from meterframe.plans import streams
 from meterframe.plans.catalog import read_table
 from meterframe.plans.sql_files import read_sql
+from meterframe.schemas import LANDED_FILES
 from meterframe.streaming.readings_store import ReadingsStore
 from tests.oracle import assert_same, duck
 
@@ -27,6 +28,20 @@ def test_landing_audit_matches_sql(spark, sf001):
     assert_same(streams.stream_landing_audit(spark, sf001), duck(sf001), read_sql("hourly_landings"))
 
 
+def test_landing_audit_of_a_table_in_several_files(spark, tmp_folder):
+    """The landing log may be a folder of Parquet files; a copy in another file counts once."""
+    at = [dt.datetime(2025, 1, 1, 5, m, tzinfo=dt.timezone.utc) for m in (0, 59)]
+    rows = [(1, "a.csv", at[0], "S", 1), (2, "a.csv", at[1], "S", 2)]
+    for part in (rows, rows[:1]):
+        spark.createDataFrame(part, LANDED_FILES).coalesce(1).write.mode("append").parquet(
+            f"{tmp_folder}/landed_files.parquet"
+        )
+    found = streams.stream_landing_audit(spark, tmp_folder)
+    assert [tuple(r) for r in found.selectExpr("hour(window_start)", "landings", "files", "retries").collect()] == [
+        (5, 2, 1, 1)
+    ]
+
+
 def test_landing_audit_restart(spark, data_root, tmp_folder):
     odd = f"{data_root}/odd"
     parts = _split_copy(spark, odd, "landed_files", f"{tmp_folder}/parts", 3)
