@@ -31,6 +31,9 @@ def generate_interval_days(spans: DataFrame, suffixes: Sequence[str] = ("E1", "B
     channels = spans.select(
         "nmi", "first_date", "last_date", F.explode(F.array(*[F.lit(s) for s in suffixes])).alias("suffix")
     )
+    # Spans are small but their records are not: given a number, Spark doesn't merge them into a few tasks.
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    channels = channels.repartition(tasks, "nmi", "suffix")
     days = channels.select(
         "nmi",
         "suffix",
@@ -70,7 +73,8 @@ def render_lines(days: DataFrame, files: int = 16, prefix: str = "generated/nem1
     Each meter goes to one file (by a stable hash); within a file, blocks are
     ordered by meter and channel and records by day. Line numbers come from a
     running sum of block sizes over the blocks of a file (one row per block), so
-    no file's lines are ever gathered in one place.
+    no file's lines are ever gathered in one place. Records meet their block by meter
+    and channel, as ``generate_interval_days`` deals them out, so it needs no shuffle of their values.
     """
     d = days.withColumn("file_no", F.pmod(F.xxhash64("nmi"), F.lit(files)))
     file_name = F.format_string(f"{prefix}#%07d#{sender}#{receiver}.csv", F.col("file_no"))
@@ -92,7 +96,8 @@ def render_lines(days: DataFrame, files: int = 16, prefix: str = "generated/nem1
             F.concat(F.lit("M"), F.col("nmi")), F.lit("kWh"), F.col("interval_length").cast("string"), F.lit(""),
         ).alias("line"),
     )
-    recs = d.join(blocks.select("file_no", "nmi", "suffix", "header_line"), ["file_no", "nmi", "suffix"])
+    # Spark takes the records for as small as their spans and would broadcast them, so the hint names the small side.
+    recs = d.join(blocks.select("nmi", "suffix", "header_line").hint("shuffle_hash"), ["nmi", "suffix"])
     record_lines = recs.select(
         file_name.alias("file_name"),
         (F.col("header_line") + 1 + F.col("day_no")).alias("line_no"),

@@ -75,3 +75,22 @@ def test_generated_lines_round_trip(spark, sf001, tmp_folder):
     )
     assert parsed.exceptAll(want).count() == 0 and want.exceptAll(parsed).count() == 0
     assert want.count() > 0
+
+
+def test_generated_records_are_not_broadcast(spark):
+    """A few short spans give many records; these must not be sent whole to every executor."""
+    from meterframe.sources.generate import generate_interval_days, render_lines
+
+    spans = spark.sql("""SELECT concat('M', id) AS nmi, DATE'2020-01-01' AS first_date, DATE'2022-12-31' AS last_date
+                         FROM range(10)""")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1MB")
+    try:
+        lines = render_lines(generate_interval_days(spans), files=2).select("file_name", "line_no", "line").collect()
+    finally:
+        spark.conf.unset(limit)
+    records = 10 * 2 * (3 * 365 + 1)
+    assert sum(r["line"].startswith("300,") for r in lines) == records
+    for name in {r["file_name"] for r in lines}:
+        numbers = sorted(r["line_no"] for r in lines if r["file_name"] == name)
+        assert numbers == list(range(1, len(numbers) + 1))
